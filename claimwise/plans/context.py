@@ -21,6 +21,8 @@ from ..operators import baseline as bl
 from ..operators import claims as cl
 from ..operators import fact as fa
 from ..operators import lines as ln
+from ..operators import pareto as pa
+from ..operators import weekly as wk
 from ..session import cut_lineage, new_run_dir
 from ..sources.readers import ClaimsInputs
 from ..sources.sinks import write_table
@@ -97,6 +99,26 @@ class ClaimsRun:
     def workqueue(self) -> DataFrame:
         return write_table(cl.claim_workqueue(self.fact, self.as_of, self.cfg), f"{self.run_dir}/claim_workqueue")
 
+    @cached_property
+    def weekly(self) -> DataFrame:
+        """Weekly KPIs of mature lines joined with their top drivers, written as a table."""
+        kpis = wk.weekly_exec_kpis(self.fact, self.as_of, self.cfg)
+        drivers = wk.weekly_top_drivers(self.fact, self.as_of, self.cfg)
+        return write_table(kpis.join(drivers, "week_start", "left"), f"{self.run_dir}/weekly_kpis")
+
+    @cached_property
+    def complete(self) -> DataFrame:
+        """Weekly KPIs with completeness flags; a view over the weekly table."""
+        return wk.weekly_kpis_complete(self.weekly, self.cfg)
+
+    @cached_property
+    def overview(self) -> DataFrame:
+        return wk.exec_overview(self.complete, self.as_of, self.cfg)
+
+    @cached_property
+    def pareto(self) -> DataFrame:
+        return write_table(pa.denial_pareto_monthly(self.fact), f"{self.run_dir}/denial_pareto")
+
     def table(self, name: str, df: DataFrame, partition_by=None) -> DataFrame:
         return write_table(df, f"{self.run_dir}/{name}", partition_by)
 
