@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..config import ClaimsConfig
 from ..operators import baseline as bl
 from ..operators import claims as cl
+from ..operators import denials as dn
 from ..operators import fact as fa
 from ..operators import lines as ln
 from ..operators import pareto as pa
@@ -119,6 +120,32 @@ class ClaimsRun:
     def pareto(self) -> DataFrame:
         return write_table(pa.denial_pareto_monthly(self.fact), f"{self.run_dir}/denial_pareto")
 
+    # ---- denial reports -------------------------------------------------
+    @cached_property
+    def scored(self) -> DataFrame:
+        """Scored denials of the lookback window (anchor = as-of), written once for all reports."""
+        return write_table(dn.scored_denials(self.workqueue, self.as_of, self.cfg), f"{self.run_dir}/scored_denials")
+
+    @cached_property
+    def split(self) -> DataFrame:
+        return dn.current_and_prior(self.scored)
+
+    @cached_property
+    def current(self) -> DataFrame:
+        return dn.current_week(self.split)
+
+    @cached_property
+    def outcomes_raw(self) -> DataFrame | None:
+        return self.inputs.outcomes(self.spark)
+
+    def require_candidates(self) -> None:
+        """Fail the run when no claim carries a denial signal."""
+        if dn.denial_candidates(self.workqueue).isEmpty():
+            raise ValueError("no denial candidates in the claim work queue")
+
+    def export_dir(self, report: str) -> str:
+        return f"{self.run_dir}/exports/{report}"
+
     def table(self, name: str, df: DataFrame, partition_by=None) -> DataFrame:
         return write_table(df, f"{self.run_dir}/{name}", partition_by)
 
