@@ -393,3 +393,8 @@ FROM (SELECT COALESCE(AVG(CASE WHEN is_resolved = 'Y' AND abs(days_to_resolve) <
       FROM qo WHERE matched = 'Y') r,
      (SELECT COALESCE(AVG(realized_recovery_amt) FILTER (WHERE is_recovered = 'Y'), 0.0) AS avg_rec FROM qo) a"""
 )
+
+STREAMING_LATEST_OUTCOMES_SQL = with_denials(
+    """SELECT claim_id, resolution_status, resolved_date, CAST(realized_recovery_amt AS DOUBLE) AS realized_recovery_amt,
+  n_records FROM oc_latest"""
+)

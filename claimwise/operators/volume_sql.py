@@ -208,3 +208,4 @@ FROM decision a, decision_v v"""
 VOLUME_SHIFT_BRIEF_SQL = with_volume(
     "SELECT anchor_week_start, pct_change, partial_risk, history_tier, status, decision FROM decision"
 )
+STREAMING_DAILY_INTAKE_SQL = with_volume("SELECT date, segment, volume, invalid_volume FROM daily")
