@@ -38,6 +38,33 @@ def procedure_baseline(lines: DataFrame, cfg: ClaimsConfig = ClaimsConfig()) ->
     )
 
 
+def code_stats(lines: DataFrame, cfg: ClaimsConfig = ClaimsConfig()) -> DataFrame:
+    """One pass over all lines: the procedure baseline per code plus each code's latest service date.
+
+    Priced-line count and median use only priced lines (the median skips the
+    NULLs of unpriced ones); the latest date uses every line, so the run's
+    as-of date comes from this small table instead of another scan.
+    """
+    priced = (F.col("payer_allowed_line") > 0) & F.col("hcpcs_cd").isNotNull()
+    return (
+        lines.withColumn("_priced_amt", F.when(priced, F.col("payer_allowed_line")))
+        .groupBy("hcpcs_cd")
+        .agg(
+            lower_median("_priced_amt").cast(MONEY).alias("median_payer_allowed"),
+            F.count("_priced_amt").alias("n_lines"),
+            F.max("svc_dt").alias("latest_svc_dt"),
+        )
+        .withColumn("is_supported", F.col("n_lines") >= cfg.min_code_support)
+    )
+
+
+def baseline_from_stats(stats: DataFrame) -> DataFrame:
+    """The procedure baseline rows of a ``code_stats`` table (codes with at least one priced line)."""
+    return stats.filter(F.col("hcpcs_cd").isNotNull() & (F.col("n_lines") > 0)).select(
+        "hcpcs_cd", "median_payer_allowed", "n_lines", "is_supported"
+    )
+
+
 def approx_procedure_baseline(
     lines: DataFrame, accuracy: int = 10_000
 ) -> DataFrame:

@@ -31,14 +31,6 @@ from ..sources.sinks import write_table
 log = logging.getLogger("claimwise")
 
 
-def default_as_of(lines: DataFrame) -> dt.date:
-    """The day after the latest service date in the feed (one scalar aggregate)."""
-    latest = lines.agg(F.max("svc_dt")).first()[0]
-    if latest is None:
-        raise ValueError("the claim feed has no dated service line")
-    return latest + dt.timedelta(days=1)
-
-
 class ClaimsRun:
     """Inputs, frozen baseline, line fact and marts of one run, each built once."""
 
@@ -74,17 +66,28 @@ class ClaimsRun:
 
     @cached_property
     def as_of(self) -> dt.date:
-        return self._as_of or default_as_of(self.lines)
+        """Given as-of date, else the day after the latest service date (read from the code stats)."""
+        if self._as_of:
+            return self._as_of
+        latest = self.code_stats.agg(F.max("latest_svc_dt")).first()[0]
+        if latest is None:
+            raise ValueError("the claim feed has no dated service line")
+        return latest + dt.timedelta(days=1)
 
     @cached_property
     def run_dir(self) -> str:
         return new_run_dir(self.spark, "claims")
 
     # ---- staging ------------------------------------------------------
+    @cached_property
+    def code_stats(self) -> DataFrame:
+        """Per-code baseline and latest service date in one pass, checkpointed (a frozen copy)."""
+        return cut_lineage(bl.code_stats(self.enriched, self.cfg))
+
     @cached_property
     def baseline(self) -> DataFrame:
-        """Procedure baseline over all lines, checkpointed so the fact joins a frozen copy."""
-        return cut_lineage(bl.procedure_baseline(self.enriched, self.cfg))
+        """Procedure baseline over all lines; the fact joins this frozen copy."""
+        return bl.baseline_from_stats(self.code_stats)
 
     @cached_property
     def baseline_rows(self) -> int:
