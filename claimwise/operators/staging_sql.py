@@ -214,5 +214,5 @@ DUPLICATE_LINE_KEYS_SQL = with_staging(
 FROM claim_lines GROUP BY 1, 2, 3 HAVING COUNT(*) > 1"""
 )
 
-INGEST_CARRIER_CLAIMS_SQL = """SELECT desynpuf_id, clm_id, clm_from_dt, clm_thru_dt, 'A' AS shard FROM carrier_claims_a
-UNION ALL SELECT desynpuf_id, clm_id, clm_from_dt, clm_thru_dt, 'B' FROM carrier_claims_b"""
+INGEST_CARRIER_CLAIMS_SQL = """SELECT *, 'A' AS shard FROM carrier_claims_a
+UNION ALL BY NAME SELECT *, 'B' AS shard FROM carrier_claims_b"""

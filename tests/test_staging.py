@@ -32,8 +32,7 @@ def sf(data_root):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_staging_matches_sql(spark, sf, job, sql):
     df = job(spark, sf)
-    cols = ["desynpuf_id", "clm_id", "clm_from_dt", "clm_thru_dt", "shard"] if job is sj.ingest_carrier_claims_job else None
-    assert_same_rows(df, duck(sf), sql, cols)
+    assert_same_rows(df, duck(sf), sql)
 
 
 def test_approx_baseline_rank_error(spark, sf):
