@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import ClaimsConfig
+from ..functions.columns import clamp_at_zero
 from ..session import one_row
 from .weekly import mature_lines, maturity_cutoff
 
@@ -121,7 +122,7 @@ def claim_reconciliation(workqueue: DataFrame, fact: DataFrame, modulus: int = 1
         *[F.sum(line).alias(f"l_{name}") for name, _, line in RECON_MEASURES]
     )
     sums = sums.withColumn(
-        "l_gap", F.greatest(F.col("l_allowed") - F.col("l_paid"), F.lit(0))
+        "l_gap", clamp_at_zero(F.col("l_allowed") - F.col("l_paid"))
     ).withColumn("l_at_risk", F.col("l_gap") + F.coalesce(F.col("l_proxy"), F.lit(0)))
     mart = workqueue.filter(in_sample(modulus)).select(
         *key,
@@ -256,7 +257,7 @@ def weekly_reconciliation(
         F.try_divide(F.count_if("is_denial_rate").cast("double"), F.count_if("is_comparable").cast("double")).alias(
             "denial_rate"
         ),
-    ).withColumn("gap", F.greatest(F.col("allowed") - F.col("paid"), F.lit(0)))
+    ).withColumn("gap", clamp_at_zero(F.col("allowed") - F.col("paid")))
     mart = complete.select(
         "week_start",
         F.col("denial_rate").alias("m_denial_rate"),
