@@ -44,20 +44,16 @@ def service_date(wide: DataFrame):
 
 
 def unpivot_claim_lines(wide: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """One row per slot: line number, both codes and five amounts as exact decimals.
+    """One row per slot with its line number, both codes and five raw amounts.
 
-    Only the primary-payer amount defaults NULL to 0; other amounts keep NULL.
+    Amounts stay as delivered here (doubles); ``claim_lines`` converts them to
+    exact decimals after empty slots are dropped, so the costly conversion
+    runs once per kept line instead of once per slot.
     """
     structs = []
     for n in range(1, slots + 1):
         fields = [F.lit(n).alias("line_num")]
-        for prefix, _, name in SLOT_FIELDS:
-            c = F.col(f"{prefix}_{n}")
-            if name in AMOUNT_COLUMNS:
-                c = money(c)
-                if name == "primary_payer_paid_amt":
-                    c = F.coalesce(c, F.lit(0).cast(MONEY))
-            fields.append(c.alias(name))
+        fields += [F.col(f"{prefix}_{n}").alias(name) for prefix, _, name in SLOT_FIELDS]
         structs.append(F.struct(*fields))
     return wide.select(
         "desynpuf_id",
@@ -67,17 +63,28 @@ def unpivot_claim_lines(wide: DataFrame, slots: int = SLOTS) -> DataFrame:
     )
 
 
+# Half a cent: an amount is positive once rounded to cents exactly when it reaches this.
+HALF_CENT = 0.005
+
+
 def populated_lines(lines: DataFrame) -> DataFrame:
-    """Keep dated slots that have a procedure code or any amount above 0."""
+    """Keep dated slots that have a procedure code or any amount above 0 (in cents)."""
     used = F.col("hcpcs_cd").isNotNull()
     for c in AMOUNT_COLUMNS:
-        used = used | F.coalesce(F.col(c) > 0, F.lit(False))
+        used = used | F.coalesce(F.col(c) >= HALF_CENT, F.lit(False))
     return lines.filter(used & F.col("svc_dt").isNotNull())
 
 
+def as_money_lines(lines: DataFrame) -> DataFrame:
+    """Amounts as exact two-place decimals; only the primary-payer amount defaults NULL to 0."""
+    cols = {c: money(c) for c in AMOUNT_COLUMNS}
+    cols["primary_payer_paid_amt"] = F.coalesce(money("primary_payer_paid_amt"), F.lit(0).cast(MONEY))
+    return lines.withColumns(cols)
+
+
 def claim_lines(wide: DataFrame) -> DataFrame:
     """Populated, dated service lines of the wide claims, repeats kept."""
-    return populated_lines(unpivot_claim_lines(wide)).select(
+    return as_money_lines(populated_lines(unpivot_claim_lines(wide))).select(
         "desynpuf_id",
         "clm_id",
         "line_num",
