@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..config import ClaimsConfig
 from ..functions.columns import MONEY, arg_best, clamp_at_zero, safe_ratio
+from ..functions.rules import DENIAL_CODES
 from ..session import one_row
 from .ranking import global_row_number, ntile_from_rank
 
@@ -43,70 +44,74 @@ WORKQUEUE_MONEY = [
 def claim_workqueue(fact: DataFrame, as_of: dt.date, cfg: ClaimsConfig = ClaimsConfig()) -> DataFrame:
     """One row per claim: totals, gap, at-risk, denial propensity, age and top drivers.
 
-    The fact is hash-partitioned once by claim. Every later aggregation groups
-    by the claim key plus more columns, which that partitioning already
-    satisfies, so the three arg-max branches and the totals need no further
-    exchange and are joined partition-to-partition. A claim holds at most 13
-    lines per delivery, so the claim key does not skew.
+    A single linear plan with one shuffle: the fact is hash-partitioned by
+    claim, pre-aggregated per (claim, procedure code, processing code, group,
+    action), the three driver totals are window sums whose partition keys all
+    start with the claim key (so the partitioning is reused and only local
+    sorts run), and a final aggregation per claim picks each arg-max with
+    ``min_by`` over an ordering struct. A claim holds at most 13 lines per
+    delivery, so the claim key does not skew.
     """
-    f = fact.select(
-        *CLAIM_KEY,
-        "svc_dt",
-        "hcpcs_cd",
-        "line_prcsg_ind_cd",
-        "denial_group",
-        "next_best_action",
-        "payer_allowed_line",
-        "observed_payer_paid_line",
-        "recoupment_amt",
-        "denied_expected_allowed_line",
-        "at_risk_line",
-        "is_denial_rate",
-        "is_comparable",
-    ).repartition(*CLAIM_KEY)
-
-    totals = f.groupBy(*CLAIM_KEY).agg(
-        F.sum("payer_allowed_line").alias("payer_allowed_amt"),
-        F.sum("observed_payer_paid_line").alias("observed_paid_amt"),
-        F.sum("recoupment_amt").alias("recoupment_amt"),
-        F.coalesce(F.sum("denied_expected_allowed_line"), F.lit(0).cast(MONEY)).alias(
-            "denied_potential_allowed_proxy_amt"
-        ),
-        F.count_if("is_denial_rate").alias("_n_denial"),
-        F.count_if("is_comparable").alias("_n_comparable"),
-        F.min("svc_dt").alias("_first_svc_dt"),
+    grain = [*CLAIM_KEY, "hcpcs_cd", "line_prcsg_ind_cd", "denial_group", "next_best_action"]
+    g = (
+        fact.select(
+            *grain,
+            "svc_dt",
+            "payer_allowed_line",
+            "observed_payer_paid_line",
+            "recoupment_amt",
+            "denied_expected_allowed_line",
+            "at_risk_line",
+            "is_denial_rate",
+            "is_comparable",
+        )
+        .repartition(*CLAIM_KEY)
+        .groupBy(*grain)
+        .agg(
+            F.sum("at_risk_line").alias("_ar"),
+            F.sum("denied_expected_allowed_line").alias("_px"),
+            F.sum("payer_allowed_line").alias("_a"),
+            F.sum("observed_payer_paid_line").alias("_p"),
+            F.sum("recoupment_amt").alias("_r"),
+            F.count_if("is_denial_rate").alias("_nd"),
+            F.count_if("is_comparable").alias("_nc"),
+            F.min("svc_dt").alias("_d0"),
+        )
     )
-    top_code = (
-        f.groupBy(*CLAIM_KEY, "hcpcs_cd")
-        .agg(F.sum("at_risk_line").alias("_t"))
-        .groupBy(*CLAIM_KEY)
-        .agg(arg_best("hcpcs_cd", "_t").alias("top_hcpcs"))
+    is_denial = F.coalesce(F.col("line_prcsg_ind_cd").isin(DENIAL_CODES), F.lit(False))
+    has_pair = F.col("denial_group").isNotNull() & F.col("next_best_action").isNotNull()
+    g = g.withColumns(
+        {
+            "_code_t": F.sum("_ar").over(Window.partitionBy(*CLAIM_KEY, "hcpcs_cd")),
+            "_prcsg_t": F.sum("_px").over(Window.partitionBy(*CLAIM_KEY, "line_prcsg_ind_cd")),
+            "_pair_t": F.sum("_ar").over(Window.partitionBy(*CLAIM_KEY, "denial_group", "next_best_action")),
+            "_is_denial": is_denial,
+            "_has_pair": has_pair,
+        }
     )
-    top_prcsg = (
-        f.filter("is_denial_rate")
-        .groupBy(*CLAIM_KEY, "line_prcsg_ind_cd")
-        .agg(F.sum("denied_expected_allowed_line").alias("_t"))
-        .groupBy(*CLAIM_KEY)
-        .agg(arg_best("line_prcsg_ind_cd", "_t").alias("top_denial_prcsg"))
+    prcsg_order = F.struct(
+        ~F.col("_is_denial"), F.col("_prcsg_t").isNull(), -F.col("_prcsg_t"), F.col("line_prcsg_ind_cd")
     )
-    pair = F.struct(F.col("denial_group"), F.col("next_best_action"))
-    top_pair = (
-        f.filter(F.col("denial_group").isNotNull() & F.col("next_best_action").isNotNull())
-        .groupBy(*CLAIM_KEY, "denial_group", "next_best_action")
-        .agg(F.sum("at_risk_line").alias("_t"))
-        .groupBy(*CLAIM_KEY)
-        .agg(
-            F.min_by(
-                pair, F.struct(F.col("_t").isNull(), -F.col("_t"), F.col("denial_group"), F.col("next_best_action"))
-            ).alias("_pair")
-        )
+    pair_order = F.struct(
+        ~F.col("_has_pair"), F.col("_pair_t").isNull(), -F.col("_pair_t"), F.col("denial_group"), F.col("next_best_action")
+    )
+    per_claim = g.groupBy(*CLAIM_KEY).agg(
+        F.sum("_a").alias("payer_allowed_amt"),
+        F.sum("_p").alias("observed_paid_amt"),
+        F.sum("_r").alias("recoupment_amt"),
+        F.coalesce(F.sum("_px"), F.lit(0).cast(MONEY)).alias("denied_potential_allowed_proxy_amt"),
+        F.sum("_nd").alias("_n_denial"),
+        F.sum("_nc").alias("_n_comparable"),
+        F.min("_d0").alias("_first_svc_dt"),
+        arg_best("hcpcs_cd", "_code_t").alias("top_hcpcs"),
+        F.min_by(F.when(F.col("_is_denial"), F.col("line_prcsg_ind_cd")), prcsg_order).alias("top_denial_prcsg"),
+        F.min_by(
+            F.when(F.col("_has_pair"), F.struct(F.col("denial_group"), F.col("next_best_action"))), pair_order
+        ).alias("_pair"),
     )
     gap = clamp_at_zero(F.col("payer_allowed_amt") - F.col("observed_paid_amt")).cast(MONEY)
     return (
-        totals.join(top_code, CLAIM_KEY, "left")
-        .join(top_prcsg, CLAIM_KEY, "left")
-        .join(top_pair, CLAIM_KEY, "left")
-        .withColumn("payer_yield_gap_amt", gap)
+        per_claim.withColumn("payer_yield_gap_amt", gap)
         .withColumns(
             {
                 "at_risk_amt": (F.col("payer_yield_gap_amt") + F.col("denied_potential_allowed_proxy_amt")).cast(
