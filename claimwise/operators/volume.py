@@ -369,9 +369,15 @@ def invalid_watchlist(daily: DataFrame, roles: DataFrame, cfg: VolumeConfig = Vo
     return total.unionByName(top).withColumn("alert", F.col("rate") >= cfg.invalid_alert_rate)
 
 
-def diagnose(daily: DataFrame, cfg: VolumeConfig = VolumeConfig()) -> dict:
-    """All diagnostics of one daily rollup, keyed by name (lazy DataFrames)."""
+def diagnose(daily: DataFrame, cfg: VolumeConfig = VolumeConfig(), materialize=None) -> dict:
+    """All diagnostics of one daily rollup, keyed by name (lazy DataFrames).
+
+    ``materialize`` (for example a checkpoint) is applied to the week-roles
+    table, one row per week, which every other diagnostic reads.
+    """
     roles = week_roles(daily, cfg)
+    if materialize is not None:
+        roles = materialize(roles)
     shift = volume_shift(roles, cfg)
     validity = volume_validity(roles, cfg)
     band = weekday_band(daily, roles)

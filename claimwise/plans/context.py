@@ -112,8 +112,8 @@ class ClaimsRun:
 
     @cached_property
     def complete(self) -> DataFrame:
-        """Weekly KPIs with completeness flags; a view over the weekly table."""
-        return wk.weekly_kpis_complete(self.weekly, self.cfg)
+        """Weekly KPIs with completeness flags (one row per week), checkpointed once for every reader."""
+        return cut_lineage(wk.weekly_kpis_complete(self.weekly, self.cfg))
 
     @cached_property
     def overview(self) -> DataFrame:
@@ -131,7 +131,8 @@ class ClaimsRun:
 
     @cached_property
     def split(self) -> DataFrame:
-        return dn.current_and_prior(self.scored)
+        """Scored claims of the current and prior week, checkpointed once for every report."""
+        return cut_lineage(dn.current_and_prior(self.scored))
 
     @cached_property
     def current(self) -> DataFrame:

@@ -32,7 +32,7 @@ class VolumeRun:
 
     @cached_property
     def diag(self) -> dict:
-        return vo.diagnose(self.daily, self.cfg)
+        return vo.diagnose(self.daily, self.cfg, materialize=cut_lineage)
 
 
 _RUNS: dict = {}
