@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import claims as cl
 from ..operators import denials as dn
+from ..operators import members as mb
 from ..operators import programs as pg
 from .context import claims_run
 
@@ -34,3 +35,8 @@ def integrity_monitors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def denial_recurrence_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pg.denial_recurrence(claims_run(spark, data_dir).fact)
+
+
+def member_cohort_denials_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = claims_run(spark, data_dir)
+    return mb.member_cohort_denials(run.workqueue, run.inputs.members(spark), run.as_of, run.cfg)

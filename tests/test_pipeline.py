@@ -38,3 +38,10 @@ def test_refresh_counts_match_queries_and_rerun_replaces(spark, sf):
     assert first["denial_pareto"] == wj.denial_pareto_monthly_job(spark, sf).count()
     assert first["exec_overview"] == 1
     assert spark.table("claim_workqueue").count() == first["claim_workqueue"]
+
+
+def test_member_cohorts_match_sql(spark, sf):
+    from claimwise.operators.members_sql import MEMBER_COHORT_DENIALS_SQL
+    from claimwise.plans.program_jobs import member_cohort_denials_job
+
+    assert_same_rows(member_cohort_denials_job(spark, sf), duck(sf), MEMBER_COHORT_DENIALS_SQL)
