@@ -177,3 +177,39 @@ def test_capacity_of_600_minutes_at_12_each(spark):
     assert r["touches"] == 50.0 and r["expected_dollars"] == 0.0
     with pytest.raises(ValueError):
         oc.capacity_plan(queue, joined, None, ClaimsConfig(touch_minutes_by_bucket={"CODING_DOC": 0}))
+
+
+def test_top_bucket_overlap_modes_differ(spark):
+    """With no prior week, only the recovery rule (zero scores admitted) still finds prior buckets."""
+    rows = [
+        ("M1", "C1", "CODING_DOC", "current", _d(50), _d(50)),
+        ("M2", "C2", "AUTH_ELIG", "current", _d(30), _d(30)),
+        ("M3", "C3", "OTHER_PROXY", "current", _d(6), _d(6)),
+    ]
+    split = spark.createDataFrame(
+        rows,
+        "desynpuf_id string, clm_id string, denial_bucket string, period string, "
+        "priority_score decimal(18,2), recovery_score decimal(18,2)",
+    )
+    got = {r["mode"]: (r["overlap"], r["stability"]) for r in dn.top_bucket_overlap(split).collect()}
+    assert got["triage"] == (0, "LOW")
+    assert got["prevention"] == (0, "LOW")
+    assert got["recovery"] == (2, "HIGH")  # zero-filled prior ranks by bucket name: AUTH_ELIG, CODING_DOC
+
+
+def test_prevention_takes_prior_pair_in_current_order(spark):
+    rows = [
+        ("a", "1", "CODING_DOC", "current", _d(50)), ("b", "2", "AUTH_ELIG", "current", _d(40)),
+        ("c", "3", "OTHER_PROXY", "current", _d(30)),
+        ("d", "4", "OTHER_PROXY", "prior", _d(90)), ("e", "5", "AUTH_ELIG", "prior", _d(80)),
+        ("f", "6", "CODING_DOC", "prior", _d(1)),
+    ]
+    split = spark.createDataFrame(
+        [r + (r[4],) for r in rows],
+        "desynpuf_id string, clm_id string, denial_bucket string, period string, "
+        "priority_score decimal(18,2), recovery_score decimal(18,2)",
+    )
+    got = {r["mode"]: r["overlap"] for r in dn.top_bucket_overlap(split).collect()}
+    # triage: current {CODING_DOC, AUTH_ELIG} vs prior {OTHER_PROXY, AUTH_ELIG} -> 1
+    # prevention: prior pair in current order with prior > 0 -> {CODING_DOC, AUTH_ELIG} -> 2
+    assert got["triage"] == 1 and got["prevention"] == 2
