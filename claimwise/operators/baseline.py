@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import ClaimsConfig
 from ..functions.columns import MONEY, lower_median
-from ..session import join_dimension, one_row
+from ..session import join_dimension, with_row
 
 
 def priced_lines(lines: DataFrame) -> DataFrame:
@@ -159,7 +159,7 @@ def attach_proxy(
         cfg.broadcast_max_rows,
         baseline_rows,
     )
-    out = out.crossJoin(one_row(glob))
+    out = out.transform(with_row, glob)
     expected = F.coalesce("_code_median", "_prefix_median", "_global_median")
     source = (
         F.when(F.col("_code_median").isNotNull(), "HCPCS")

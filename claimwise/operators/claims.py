@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..config import ClaimsConfig
 from ..functions.columns import MONEY, arg_best, clamp_at_zero, safe_ratio
 from ..functions.rules import DENIAL_CODES
-from ..session import one_row
+from ..session import with_row
 from .ranking import global_row_number, ntile_from_rank
 
 CLAIM_KEY = ["desynpuf_id", "clm_id"]
@@ -156,7 +156,7 @@ def top_at_risk_claims(workqueue: DataFrame, n: int = 25) -> DataFrame:
     top = workqueue.orderBy(*at_risk_order()).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*at_risk_order())))
     total = workqueue.agg(F.sum("at_risk_amt").alias("total_at_risk_amt"))
-    return ranked.crossJoin(one_row(total)).select(
+    return ranked.transform(with_row, total).select(
         F.col("rank").cast("int"),
         "desynpuf_id",
         "clm_id",
@@ -193,7 +193,7 @@ def daily_worklist(workqueue: DataFrame, as_of: dt.date, per_day: int = 250) ->
     pos = workqueue.filter(F.col("at_risk_amt") > 0)
     ranked = global_row_number(pos, at_risk_order(), "rank")
     n = pos.agg(F.count(F.lit(1)).alias("_n"))
-    return ranked.crossJoin(one_row(n)).select(
+    return ranked.transform(with_row, n).select(
         F.col("rank").cast("long"),
         "desynpuf_id",
         "clm_id",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..config import ClaimsConfig
 from ..functions.columns import MONEY, monday_of
 from ..functions import rules as R
-from ..session import one_row
+from ..session import with_row
 
 WEIGHT = "decimal(3,2)"
 
@@ -56,7 +56,7 @@ def lookback_window(candidates: DataFrame, days: int = 14) -> DataFrame:
     """Candidates whose age lies from the least age m to m + days, inclusive (a band join to a scalar)."""
     m = candidates.agg(F.min("aging_days").alias("_m"))
     return (
-        candidates.crossJoin(one_row(m))
+        candidates.transform(with_row, m)
         .filter(F.col("aging_days").between(F.col("_m"), F.col("_m") + days))
         .drop("_m")
     )
@@ -127,11 +127,11 @@ def current_and_prior(scored: DataFrame) -> DataFrame:
     """
     cur = scored.agg(F.max("week_key").alias("_cur"))
     prior = (
-        scored.crossJoin(one_row(cur))
+        scored.transform(with_row, cur)
         .agg(F.max(F.when(F.col("week_key") < F.col("_cur"), F.col("week_key"))).alias("_prior"), F.max("_cur").alias("_cur"))
     )
     return (
-        scored.crossJoin(one_row(prior))
+        scored.transform(with_row, prior)
         .withColumn(
             "period",
             F.when(F.col("week_key") == F.col("_cur"), "current").when(F.col("week_key") == F.col("_prior"), "prior"),
@@ -280,7 +280,7 @@ def bucket_week_deltas(split: DataFrame) -> DataFrame:
     totals = s.agg(F.sum("current_score").alias("_ct"), F.sum("prior_score").alias("_pt"))
     cr = _week_rank(s, "current_score", "_in_current").withColumnRenamed("_rk", "current_rank")
     pr = _week_rank(s, "prior_score", "_in_prior").withColumnRenamed("_rk", "prior_rank")
-    out = s.crossJoin(one_row(totals)).join(cr, "denial_bucket", "left").join(pr, "denial_bucket", "left")
+    out = s.transform(with_row, totals).join(cr, "denial_bucket", "left").join(pr, "denial_bucket", "left")
     share_c = F.when(F.col("_ct") > 0, F.col("current_score").cast("double") / F.col("_ct").cast("double")).otherwise(0.0)
     share_p = F.when(F.col("_pt") > 0, F.col("prior_score").cast("double") / F.col("_pt").cast("double")).otherwise(0.0)
     return out.select(

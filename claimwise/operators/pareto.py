@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import one_row
+from ..session import with_row
 
 PARETO_KEY = ["svc_month", "denial_group", "preventability_bucket", "next_best_action", "hcpcs_cd"]
 
@@ -35,7 +35,7 @@ def denial_pareto_monthly(fact: DataFrame) -> DataFrame:
 
 def _latest_month(pareto: DataFrame) -> DataFrame:
     latest = pareto.agg(F.max("svc_month").alias("_latest"))
-    return pareto.crossJoin(one_row(latest)).filter(F.col("svc_month") == F.col("_latest")).drop("_latest")
+    return pareto.transform(with_row, latest).filter(F.col("svc_month") == F.col("_latest")).drop("_latest")
 
 
 def _driver_order():
@@ -57,7 +57,7 @@ def driver_pareto(pareto: DataFrame, n: int = 10) -> DataFrame:
     total = month.agg(F.sum("denied_potential_allowed_proxy_amt").alias("_total"))
     top = month.orderBy(*_driver_order()).limit(n)
     w = Window.orderBy(*_driver_order())
-    ranked = top.withColumn("rank", F.row_number().over(w)).crossJoin(one_row(total))
+    ranked = top.withColumn("rank", F.row_number().over(w)).transform(with_row, total)
     shown = ranked.select(
         F.col("rank").cast("int"),
         _label().alias("label"),
@@ -105,7 +105,7 @@ def driver_concentration(pareto: DataFrame, dominance: float = 0.6) -> DataFrame
     )
     top1_share = F.try_divide(F.col("_top1"), F.col("_total")).cast("double")
     top5_share = F.try_divide(F.col("_top5"), F.col("_total")).cast("double")
-    return stats.crossJoin(agg).select(
+    return stats.transform(with_row, agg).select(
         "svc_month",
         "top1_label",
         "top2_label",

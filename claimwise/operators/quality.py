@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..config import ClaimsConfig
 from ..functions.columns import clamp_at_zero
-from ..session import one_row
+from ..session import with_row
 from .weekly import mature_lines, maturity_cutoff
 
 TOLERANCE = 1e-6
@@ -161,7 +161,7 @@ def overview_checks(overview: DataFrame, complete: DataFrame) -> DataFrame:
     recomputed = cw.select(
         "week_start", ((F.col("denial_rate") - F.lag("denial_rate").over(w)) * 100).alias("_rate_pp")
     )
-    ov = overview.join(recomputed, "week_start", "left").crossJoin(one_row(latest))
+    ov = overview.join(recomputed, "week_start", "left").transform(with_row, latest)
     kpis = [
         "n_claims",
         "payer_yield_gap_amt",
@@ -324,10 +324,10 @@ def data_receipt(
     anchor = overview.agg(F.max("week_start").alias("_ov_week"))
     dups = duplicates.agg(F.count(F.lit(1)).alias("n_duplicate_line_keys"))
     return (
-        n_lines.crossJoin(n_claims)
-        .crossJoin(weeks)
-        .crossJoin(anchor)
-        .crossJoin(dups)
+        n_lines.transform(with_row, n_claims)
+        .transform(with_row, weeks)
+        .transform(with_row, anchor)
+        .transform(with_row, dups)
         .select(
             F.col("n_lines").cast("long"),
             F.col("n_claims").cast("long"),

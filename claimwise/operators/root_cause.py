@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules as R
-from ..session import one_row
+from ..session import with_row
 
 
 def pattern_text():
@@ -100,7 +100,7 @@ def ticket_pack(patterns: DataFrame, n: int = 10) -> DataFrame:
     score = F.least(F.lit(100), items * 50).cast("int")
     return (
         top.withColumn("ticket_rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-        .crossJoin(one_row(total))
+        .transform(with_row, total)
         .select(
             "ticket_rank",
             "denial_bucket",
@@ -196,7 +196,7 @@ def pattern_mix(patterns: DataFrame, summary: DataFrame, max_categories: int = 4
 def top_n_with_other(summary: DataFrame, n: int = 5) -> DataFrame:
     """First n buckets with their share of the score, plus 'Other' holding the rest (shares sum to 1)."""
     total = summary.agg(F.sum("priority_score_sum").alias("_total"), F.count(F.lit(1)).alias("_rows"))
-    base = summary.crossJoin(one_row(total))
+    base = summary.transform(with_row, total)
     share = F.when(F.col("_total") > 0, F.col("score") / F.col("_total")).otherwise(0.0)
     top = base.filter(F.col("rank") <= n).select(
         F.col("denial_bucket").alias("label"), F.col("priority_score_sum").alias("score"), "_total"

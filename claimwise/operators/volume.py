@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import VolumeConfig
-from ..session import one_row
+from ..session import with_row
 
 
 def volume_daily_rollup(raw: DataFrame, valid_only: bool = False) -> DataFrame:
@@ -39,7 +39,7 @@ def week_roles(daily: DataFrame, cfg: VolumeConfig = VolumeConfig()) -> DataFram
         F.max(F.when(F.col("is_complete"), F.col("week_start"))).alias("_anchor"),
         F.max("week_start").alias("_newest"),
     )
-    w = weeks.crossJoin(one_row(marks))
+    w = weeks.transform(with_row, marks)
     base_rank = F.row_number().over(
         Window.partitionBy(F.col("is_complete") & (F.col("week_start") < F.col("_anchor"))).orderBy(
             F.col("week_start").desc()
@@ -78,7 +78,7 @@ def volume_shift(roles: DataFrame, cfg: VolumeConfig = VolumeConfig()) -> DataFr
     base = roles.filter(F.col("role") == "baseline").agg(
         F.bround(F.percentile("total_volume", F.lit(0.5)), 0).cast("long").alias("baseline_median")
     )
-    out = _anchor_row(roles).crossJoin(one_row(base))
+    out = _anchor_row(roles).transform(with_row, base)
     delta = F.col("anchor_volume") - F.col("baseline_median")
     return out.withColumn("delta", delta.cast("long")).select(
         "anchor_week_start",
@@ -108,7 +108,7 @@ def _tier(n: Column, cfg: VolumeConfig) -> Column:
 def volume_validity(roles: DataFrame, cfg: VolumeConfig = VolumeConfig()) -> DataFrame:
     """History depth before the anchor and the partial week's size relative to the anchor."""
     a = _anchor_row(roles)
-    stats = roles.crossJoin(one_row(a)).agg(
+    stats = roles.transform(with_row, a).agg(
         F.count_if(F.col("week_start") < F.col("anchor_week_start")).cast("long").alias("history_weeks"),
         F.coalesce(F.sum(F.when(F.col("role") == "partial", F.col("total_volume"))), F.lit(0)).alias("_partial"),
         F.max("anchor_volume").alias("_anchor"),
@@ -201,7 +201,7 @@ def segment_deltas(daily: DataFrame, roles: DataFrame, shift: DataFrame) -> Data
         F.collect_list(F.when(F.col("role") == "baseline", F.col("v"))).alias("_vals"),
         F.coalesce(F.sum(F.when(F.col("role") == "anchor", F.col("v"))), F.lit(0)).cast("long").alias("anchor_volume"),
     )
-    padded = per_seg.crossJoin(one_row(n_base)).withColumn(
+    padded = per_seg.transform(with_row, n_base).withColumn(
         "_vals",
         F.sort_array(
             F.concat(
@@ -220,7 +220,7 @@ def segment_deltas(daily: DataFrame, roles: DataFrame, shift: DataFrame) -> Data
     )
     top3_abs = F.sum(F.when(F.col("_ar") <= 3, F.abs("delta"))).over(Window.partitionBy())
     seg_sum = F.sum("delta").over(Window.partitionBy())
-    return ranked.crossJoin(one_row(shift.select(F.col("delta").alias("_headline")))).select(
+    return ranked.transform(with_row, shift.select(F.col("delta").alias("_headline"))).select(
         "segment",
         "baseline_median",
         "anchor_volume",
@@ -265,7 +265,7 @@ def segment_mix_shift(deltas: DataFrame) -> DataFrame:
 def baseline_sensitivity(roles: DataFrame, cfg: VolumeConfig = VolumeConfig()) -> DataFrame:
     """Shift decision under the last 6 or 8 weeks before the anchor, by median or trimmed mean."""
     a = _anchor_row(roles)
-    hist = roles.crossJoin(one_row(a)).filter(F.col("week_start") < F.col("anchor_week_start"))
+    hist = roles.transform(with_row, a).filter(F.col("week_start") < F.col("anchor_week_start"))
     hist = hist.withColumn("_r", F.row_number().over(Window.orderBy(F.col("week_start").desc())))
     frames = []
     for win in cfg.sensitivity_windows:
@@ -318,7 +318,7 @@ def volume_decision(
     days = band.agg(F.max("days_outside").alias("days_outside"))
     top3 = deltas.agg(F.coalesce(F.max("top3_abs_share"), F.lit(0.0)).alias("top3_abs_share"))
     agree = sensitivity.agg(F.coalesce(F.min("methods_agree"), F.lit(True)).alias("methods_agree"))
-    row = shift.crossJoin(one_row(validity)).crossJoin(one_row(days)).crossJoin(one_row(top3)).crossJoin(one_row(agree))
+    row = shift.transform(with_row, validity).transform(with_row, days).transform(with_row, top3).transform(with_row, agree)
     hold = (
         ~F.col("comparator_confirmed")
         | F.col("partial_risk").isin("MED", "HIGH")
@@ -403,7 +403,7 @@ def valid_only_impact(raw: DataFrame, cfg: VolumeConfig = VolumeConfig()) -> Dat
     valid = diagnose(volume_daily_rollup(raw, valid_only=True), cfg)["decision"].select(
         F.col("decision").alias("decision_valid"), F.col("status").alias("status_valid")
     )
-    return all_.crossJoin(valid).select(
+    return all_.transform(with_row, valid).select(
         "decision_all",
         "decision_valid",
         "status_all",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..config import ClaimsConfig
 from ..functions.columns import MONEY, clamp_at_zero, monday_of, safe_ratio
-from ..session import one_row
+from ..session import with_row
 
 WEEKLY_MONEY = [
     "payer_allowed_amt",
@@ -201,7 +201,7 @@ def weekly_kpis_complete(weekly: DataFrame, cfg: ClaimsConfig = ClaimsConfig())
     latest = flagged.agg(
         F.max(F.when(F.col("is_complete_week"), F.col("week_start"))).alias("latest_complete_week_start")
     )
-    return flagged.crossJoin(one_row(latest)).withColumn(
+    return flagged.transform(with_row, latest).withColumn(
         "in_last_52_complete_weeks",
         F.coalesce(
             F.col("is_complete_week")
@@ -259,7 +259,7 @@ def mix_stability(complete: DataFrame, cfg: ClaimsConfig = ClaimsConfig()) -> Da
         F.col("n_claims").alias("_a_n"),
     )
     base = (
-        cw.crossJoin(one_row(anchor.select("anchor_week_start")))
+        cw.transform(with_row, anchor.select("anchor_week_start"))
         .filter(
             (F.col("week_start") >= F.date_sub("anchor_week_start", cfg.trailing_days))
             & (F.col("week_start") < F.col("anchor_week_start"))
@@ -285,7 +285,7 @@ def mix_stability(complete: DataFrame, cfg: ClaimsConfig = ClaimsConfig()) -> Da
         .when(F.abs(n_chg) > t, F.lit("CHECK SEGMENTS: n_claims moved beyond threshold vs trailing median"))
         .otherwise(F.lit("OK: allowed_per_claim and n_claims within threshold"))
     )
-    return anchor.crossJoin(one_row(base)).select(
+    return anchor.transform(with_row, base).select(
         "anchor_week_start", flag.alias("mix_stability_flag"), reason.alias("mix_stability_reason")
     )
 
@@ -335,8 +335,8 @@ def exec_overview(complete: DataFrame, as_of: dt.date, cfg: ClaimsConfig = Claim
     deltas = wow_deltas(complete)
     latest = deltas.filter(F.col("week_start") == F.col("latest_complete_week_start"))
     out = (
-        latest.crossJoin(one_row(partial_week_banner(complete)))
-        .crossJoin(one_row(mix_stability(complete, cfg).drop("anchor_week_start")))
+        latest.transform(with_row, partial_week_banner(complete))
+        .transform(with_row, mix_stability(complete, cfg).drop("anchor_week_start"))
         .withColumn("as_of_date", F.lit(as_of))
     )
     return with_wow_labels(out)
@@ -393,7 +393,7 @@ def kpi_strip(overview: DataFrame, complete: DataFrame, cfg: ClaimsConfig = Clai
             for k, v, u, w in KPI_ROWS
         ]
     )
-    strip = overview.crossJoin(one_row(recoup_seen)).select("_recoup_seen", F.inline(rows))
+    strip = overview.transform(with_row, recoup_seen).select("_recoup_seen", F.inline(rows))
     is_recoup = F.col("kpi") == "recoupment"
     status = (
         F.when(is_recoup & ~F.col("_recoup_seen"), F.lit("N/A"))
@@ -441,7 +441,7 @@ def exec_status(overview: DataFrame, complete: DataFrame, cfg: ClaimsConfig = Cl
         .otherwise("STABLE")
     )
     return (
-        trend.crossJoin(ov)
+        trend.transform(with_row, ov)
         .withColumn("history_tier", tier)
         .withColumn("partial_risk", risk)
         .withColumn("status", status)
@@ -454,7 +454,7 @@ def trend_weeks(complete: DataFrame, n: int = 13) -> DataFrame:
     flagged = complete.filter("in_last_52_complete_weeks")
     mean = flagged.agg(F.avg("denial_rate").alias("mean_denial_rate_52"))
     last = flagged.orderBy(F.col("week_start").desc()).limit(n)
-    return last.crossJoin(one_row(mean)).select(
+    return last.transform(with_row, mean).select(
         "week_start",
         "n_claims",
         F.col("payer_allowed_amt").cast("double"),

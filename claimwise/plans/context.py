@@ -24,7 +24,7 @@ from ..operators import fact as fa
 from ..operators import lines as ln
 from ..operators import pareto as pa
 from ..operators import weekly as wk
-from ..session import cut_lineage, new_run_dir
+from ..session import cut_lineage, new_run_dir, spread_scan
 from ..sources.readers import ClaimsInputs
 from ..sources.sinks import write_table
 
@@ -50,7 +50,8 @@ class ClaimsRun:
     # ---- inputs -------------------------------------------------------
     @cached_property
     def wide(self) -> DataFrame:
-        return self.inputs.claims(self.spark)
+        """Both raw shards; a feed of a few unsplittable files is spread over the cores."""
+        return spread_scan(self.inputs.claims(self.spark))
 
     @cached_property
     def codes(self) -> DataFrame:

@@ -44,6 +44,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A Parquet file written as one row group cannot be split by the reader, so
+    a small feed of a few such files would run its whole staging pass in one
+    or two tasks. Then the rows are dealt round-robin over the cores (one
+    small shuffle). A large feed arrives in many splits and is returned as
+    it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def join_dimension(
     big: DataFrame,
     small: DataFrame,
@@ -65,6 +80,16 @@ def join_dimension(
     return big.join(small, on, how)
 
 
-def one_row(df: DataFrame) -> DataFrame:
-    """Mark a global aggregate (always exactly one row) for broadcast."""
-    return F.broadcast(df)
+def with_row(df: DataFrame, row: DataFrame) -> DataFrame:
+    """Add every column of the one-row table ``row`` to each row of ``df``.
+
+    The record is one scalar subquery (a struct of all its columns): Spark
+    runs the small plan once and inlines the result as a constant, so ``df``
+    is neither joined nor shuffled. When ``row`` is empty the result is empty
+    too; more than one row fails the query, since the table is meant to hold
+    a single record (a global aggregate, the anchor week, the overview row).
+    """
+    cols = [F.col(f"`{c}`") for c in row.columns]
+    record = row.select(F.struct(F.lit(True).alias("_row_present"), *cols).alias("_row")).scalar()
+    out = df.withColumn("_row", record).filter(F.col("_row._row_present"))
+    return out.withColumns({c: F.col("_row").getField(c) for c in row.columns}).drop("_row")
