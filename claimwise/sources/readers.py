@@ -168,6 +168,33 @@ def read_queue_volume(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     return _read(spark, path, QUEUE_VOLUME_SCHEMA, fmt, ["week_start", "date", "dow", "segment", "volume"])
 
 
+def read_mart(spark: SparkSession, source: str, fmt: str = "table", schema: T.StructType | None = None) -> DataFrame:
+    """A stored mart: a table or view by name, or a Parquet or CSV extract at a path.
+
+    Reports can then run from the tables a refresh wrote, or offline from an
+    exported extract. A CSV extract is read as text with a header; with a
+    ``schema`` each named column is cast to its type (a bad value becomes
+    NULL), otherwise the columns stay text.
+    """
+    if fmt == "table":
+        return spark.table(source)
+    if fmt == "parquet":
+        return spark.read.parquet(source)
+    if fmt == "csv":
+        df = spark.read.option("header", True).option("inferSchema", False).csv(source)
+        if schema is None:
+            return df
+        have = {c.lower(): c for c in df.columns}
+        cols = [
+            df[f"`{have[f.name.lower()]}`"].try_cast(f.dataType).alias(f.name)
+            if f.name.lower() in have
+            else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+        return df.select(*cols)
+    raise ValueError(f"unsupported mart source format {fmt!r}")
+
+
 @dataclass
 class ClaimsInputs:
     """Paths of the claims job's inputs inside one data folder."""

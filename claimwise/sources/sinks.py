@@ -22,7 +22,16 @@ def export_csv(df: DataFrame, path: str, order_by=None) -> None:
     """Export a report table as CSV with a header, sorted only here at the edge.
 
     Report tables are small (limited or aggregated), so one output file is
-    written; ``order_by`` gives the readable order.
+    written; ``order_by`` gives the readable order. Values are written as
+    they are: Spark's CSV writer would otherwise trim leading and trailing
+    spaces, and codes such as ``'23803 '`` would change.
     """
     out = df.orderBy(*order_by) if order_by else df
-    out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    (
+        out.coalesce(1)
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )

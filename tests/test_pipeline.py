@@ -45,3 +45,37 @@ def test_member_cohorts_match_sql(spark, sf):
     from claimwise.plans.program_jobs import member_cohort_denials_job
 
     assert_same_rows(member_cohort_denials_job(spark, sf), duck(sf), MEMBER_COHORT_DENIALS_SQL)
+
+
+def test_read_mart_round_trips_table_and_csv_extract(spark, sf, tmp_path):
+    """A mart read by name equals the table; its CSV extract reads back to the same rows and types."""
+    from claimwise.sources.readers import read_mart
+    from claimwise.sources.sinks import export_csv
+
+    pj.refresh_claims_marts_job(spark, sf).collect()
+    table = read_mart(spark, "claim_workqueue")
+    cols = ["desynpuf_id", "clm_id", "at_risk_amt", "aging_days", "top_hcpcs"]
+    export_csv(table.select(*cols), str(tmp_path / "wq"))
+    back = read_mart(spark, str(tmp_path / "wq"), fmt="csv", schema=table.select(*cols).schema)
+    assert back.schema == table.select(*cols).schema
+    assert sorted(back.collect()) == sorted(table.select(*cols).collect())
+
+
+def test_read_mart_casts_csv_text_and_pads_missing_columns(spark, tmp_path):
+    """A bad number becomes NULL and an absent column is added as NULL."""
+    from pyspark.sql import types as T
+
+    from claimwise.sources.readers import read_mart
+
+    # Made-up extract rows for the test.
+    path = tmp_path / "extract.csv"
+    path.write_text("clm_id,at_risk_amt\nC1,12.50\nC2,n/a\nC3,\n")
+    schema = T.StructType(
+        [
+            T.StructField("clm_id", T.StringType()),
+            T.StructField("at_risk_amt", T.DoubleType()),
+            T.StructField("aging_days", T.IntegerType()),
+        ]
+    )
+    rows = sorted(read_mart(spark, str(path), fmt="csv", schema=schema).collect())
+    assert [tuple(r) for r in rows] == [("C1", 12.5, None), ("C2", None, None), ("C3", None, None)]
