@@ -5,15 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def _adaptive(df: DataFrame) -> bool:
+    return df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+
+
 def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     """Write ``df`` as Parquet at a path this run owns, and return the table read back.
 
     Reading back cuts the lineage, so every later mart starts from the stored
     table instead of recomputing the plan that produced it.
     """
+    cols = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+    if cols and _adaptive(df):
+        # Cluster rows by the partition columns before writing; adaptive
+        # execution splits a large partition value into files of the advisory
+        # size and merges small ones. Without this every task writes one file
+        # per value it holds: tasks x values small files on a large feed.
+        df = df.hint("rebalance", *cols)
     writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
+    if cols:
+        writer = writer.partitionBy(*cols)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
