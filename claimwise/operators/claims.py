@@ -44,13 +44,15 @@ WORKQUEUE_MONEY = [
 def claim_workqueue(fact: DataFrame, as_of: dt.date, cfg: ClaimsConfig = ClaimsConfig()) -> DataFrame:
     """One row per claim: totals, gap, at-risk, denial propensity, age and top drivers.
 
-    A single linear plan with one shuffle: the fact is hash-partitioned by
-    claim, pre-aggregated per (claim, procedure code, processing code, group,
-    action), the three driver totals are window sums whose partition keys all
-    start with the claim key (so the partitioning is reused and only local
-    sorts run), and a final aggregation per claim picks each arg-max with
-    ``min_by`` over an ordering struct. A claim holds at most 13 lines per
-    delivery, so the claim key does not skew.
+    A linear plan with two shuffles. The lines are first aggregated per
+    (claim, procedure code, processing code, group, action), with partial
+    aggregation before the shuffle, so repeated deliveries of one claim
+    collapse on the map side and a hot claim never moves its raw lines to one
+    task. The much smaller grain rows are then hash-partitioned by claim; the
+    three driver totals are window sums whose partition keys all start with
+    the claim key (so that partitioning is reused and only local sorts run),
+    and a final aggregation per claim picks each arg-max with ``min_by`` over
+    an ordering struct.
     """
     grain = [*CLAIM_KEY, "hcpcs_cd", "line_prcsg_ind_cd", "denial_group", "next_best_action"]
     g = (
@@ -65,7 +67,6 @@ def claim_workqueue(fact: DataFrame, as_of: dt.date, cfg: ClaimsConfig = ClaimsC
             "is_denial_rate",
             "is_comparable",
         )
-        .repartition(*CLAIM_KEY)
         .groupBy(*grain)
         .agg(
             F.sum("at_risk_line").alias("_ar"),
@@ -77,6 +78,7 @@ def claim_workqueue(fact: DataFrame, as_of: dt.date, cfg: ClaimsConfig = ClaimsC
             F.count_if("is_comparable").alias("_nc"),
             F.min("svc_dt").alias("_d0"),
         )
+        .repartition(*CLAIM_KEY)
     )
     is_denial = F.coalesce(F.col("line_prcsg_ind_cd").isin(DENIAL_CODES), F.lit(False))
     has_pair = F.col("denial_group").isNotNull() & F.col("next_best_action").isNotNull()
