@@ -213,3 +213,40 @@ def test_prevention_takes_prior_pair_in_current_order(spark):
     # triage: current {CODING_DOC, AUTH_ELIG} vs prior {OTHER_PROXY, AUTH_ELIG} -> 1
     # prevention: prior pair in current order with prior > 0 -> {CODING_DOC, AUTH_ELIG} -> 2
     assert got["triage"] == 1 and got["prevention"] == 2
+
+
+def test_hot_claim_delivered_many_times_scales_money_and_keeps_drivers(spark, codes):
+    """One claim repeated 600 times across 16 partitions: money x600, same ratio and drivers, others unchanged."""
+    day = dt.date
+    hot = [
+        ("H1", "C900", 1, day(2024, 1, 2), "A1234", "A", 120, 20, 10, 70, 10),
+        ("H1", "C900", 2, day(2024, 1, 2), "A1234", "C", 0, 0, 0, 0, 0),
+        ("H1", "C900", 3, day(2024, 1, 3), None, "D", 0, 0, 0, 0, 0),
+    ]
+    others = [
+        ("B2", "C200", 1, day(2024, 1, 10), "C9999", "C", 0, 0, 0, 0, 0),
+        ("B2", "C200", 2, day(2024, 1, 10), "C9999", "A", 150, 30, 20, 90, -5),
+        ("E5", "C500", 1, day(2024, 1, 12), "D1111", None, 40, 0, 0, 40, 0),
+    ]
+    baseline = spark.createDataFrame(
+        [("A1234", _d(85), 150, True), ("C9999", _d(40), 10, False)],
+        "hcpcs_cd string, median_payer_allowed decimal(18,2), n_lines long, is_supported boolean",
+    )
+
+    def queue(rows, copies):
+        data = [r[:6] + tuple(_d(x) for x in r[6:]) for r in rows]
+        lines = spark.createDataFrame(data * copies, LINE_SCHEMA).repartition(16)
+        fact = fa.line_fact(ln.enrich_lines(lines), codes, baseline)
+        return {r["clm_id"]: r for r in cl.claim_workqueue(fact, dt.date(2024, 2, 1)).collect()}
+
+    once = queue(hot + others, 1)
+    many = queue(hot * 600 + others, 1)
+    money = ["payer_allowed_amt", "observed_paid_amt", "payer_yield_gap_amt", "recoupment_amt",
+             "denied_potential_allowed_proxy_amt", "at_risk_amt"]
+    for c in money:
+        assert many["C900"][c] == once["C900"][c] * 600
+    same = ["p_denial", "aging_days", "top_hcpcs", "top_denial_prcsg", "top_denial_group", "top_next_best_action"]
+    for c in same:
+        assert many["C900"][c] == once["C900"][c]
+    for clm in ("C200", "C500"):
+        assert many[clm] == once[clm]
