@@ -36,7 +36,9 @@ def ingest_carrier_claims_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = claims_run(spark, data_dir)
     raw = run.inputs.claims(spark, with_shard=True)
-    stored = write_table(raw, f"{new_run_dir(spark, 'raw')}/raw_claims", partition_by="shard")
+    # Every input file belongs to one shard, so each task already writes one
+    # file of its split's size: no rebalance shuffle of the raw feed.
+    stored = write_table(raw, f"{new_run_dir(spark, 'raw')}/raw_claims", partition_by="shard", cluster=False)
     counts = stored.groupBy("shard").count().collect()  # one row per shard
     for row in counts:
         log.info("raw claims shard %s: %d rows", row["shard"], row["count"])

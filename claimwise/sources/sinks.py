@@ -9,14 +9,17 @@ def _adaptive(df: DataFrame) -> bool:
     return df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
 
 
-def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by=None, cluster: bool = True) -> DataFrame:
     """Write ``df`` as Parquet at a path this run owns, and return the table read back.
 
     Reading back cuts the lineage, so every later mart starts from the stored
-    table instead of recomputing the plan that produced it.
+    table instead of recomputing the plan that produced it. ``cluster=False``
+    skips the rebalance for inputs whose tasks already hold a single
+    partition value each (one shard per input file), where it would only add
+    a shuffle.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
-    if cols and _adaptive(df):
+    if cols and cluster and _adaptive(df):
         # Cluster rows by the partition columns before writing; adaptive
         # execution splits a large partition value into files of the advisory
         # size and merges small ones. Without this every task writes one file

@@ -26,3 +26,12 @@ def test_unpartitioned_write_reads_back_the_same_rows(spark, tmp_path):
     assert sorted(stored.collect(), key=lambda r: (r["k"], r["v"] or "")) == sorted(
         df.collect(), key=lambda r: (r["k"], r["v"] or "")
     )
+
+
+def test_unclustered_partitioned_write_keeps_task_files(spark, tmp_path):
+    """When each task holds one partition value, cluster=False writes one file per task with no shuffle."""
+    df = spark.range(0, 1600, 1, 16).withColumn("shard", (F.col("id") / 800).cast("int"))
+    stored = write_table(df, str(tmp_path / "raw"), partition_by="shard", cluster=False)
+    files = glob.glob(str(tmp_path / "raw" / "shard=*" / "*.parquet"))
+    assert len(files) == 16
+    assert stored.count() == 1600
