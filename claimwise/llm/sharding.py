@@ -41,8 +41,8 @@ def pack(items: np.ndarray, bins: int) -> np.ndarray:
 
 
 def group_of(text: str = "text") -> Column:
-    """Key of the group of documents with the same text (null is a text of its own)."""
-    return F.xxhash64(F.col(text), F.col(text).isNull())
+    """Key of the group of documents with the same text (null counts as empty)."""
+    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
 def measured(docs: DataFrame) -> DataFrame:
