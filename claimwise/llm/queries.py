@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import decontaminate, mixing, quality_rules, sharding, simhash
+from . import decontaminate, mixing, paragraphs, pii, quality_rules, sharding, simhash, toxicity, warc
 from .store import documents
 
 
@@ -31,3 +31,23 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document among 40 shards of near equal size."""
     return sharding.shard_table(documents(spark, data_dir), shards=40)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC files and report each record as read back from them."""
+    return warc.read_archives(*warc.write_archives(documents(spark, data_dir, "pages")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels that are not held out."""
+    return toxicity.score(documents(spark, data_dir), documents(spark, data_dir, "labels"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and positions of personal data in every document."""
+    return pii.personal_data(documents(spark, data_dir))
+
+
+def near_repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occurrence of a paragraph that repeats in the corpus, and whether it is removed."""
+    return paragraphs.repeated_paragraphs(documents(spark, data_dir))
