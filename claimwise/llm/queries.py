@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import decontaminate, mixing, paragraphs, pii, quality_rules, sharding, simhash, toxicity, warc
+from . import decontaminate, mixing, paragraphs, pii, quality_rules, sharding, simhash, substrings, toxicity, warc
 from .store import documents
 
 
@@ -51,3 +52,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of a paragraph that repeats in the corpus, and whether it is removed."""
     return paragraphs.repeated_paragraphs(documents(spark, data_dir))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the byte strings of 400 that repeat in the corpus."""
+    out = substrings.remove_repeats(documents(spark, data_dir), length=400)
+    return out.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
