@@ -63,15 +63,11 @@ def unpivot_claim_lines(wide: DataFrame, slots: int = SLOTS) -> DataFrame:
     )
 
 
-# Half a cent: an amount is positive once rounded to cents exactly when it reaches this.
-HALF_CENT = 0.005
-
-
 def populated_lines(lines: DataFrame) -> DataFrame:
-    """Keep dated slots that have a procedure code or any amount above 0 (in cents)."""
+    """Keep dated slots that have a procedure code or any delivered amount above 0, however small."""
     used = F.col("hcpcs_cd").isNotNull()
     for c in AMOUNT_COLUMNS:
-        used = used | F.coalesce(F.col(c) >= HALF_CENT, F.lit(False))
+        used = used | F.coalesce(F.col(c) > 0, F.lit(False))
     return lines.filter(used & F.col("svc_dt").isNotNull())
 
 

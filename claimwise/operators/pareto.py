@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import safe_ratio
 from ..session import with_row
 
 PARETO_KEY = ["svc_month", "denial_group", "preventability_bucket", "next_best_action", "hcpcs_cd"]
@@ -29,7 +30,7 @@ def denial_pareto_monthly(fact: DataFrame) -> DataFrame:
     )
     month_total = F.sum("denied_potential_allowed_proxy_amt").over(Window.partitionBy("svc_month"))
     return rows.withColumn(
-        "pct_of_month_total", F.try_divide(F.col("denied_potential_allowed_proxy_amt"), month_total).cast("double")
+        "pct_of_month_total", safe_ratio("denied_potential_allowed_proxy_amt", month_total)
     )
 
 
@@ -64,12 +65,9 @@ def driver_pareto(pareto: DataFrame, n: int = 10) -> DataFrame:
         "hcpcs_cd",
         F.col("denied_potential_allowed_proxy_amt").cast("double"),
         F.col("pct_of_month_total"),
-        F.try_divide(
-            F.sum("denied_potential_allowed_proxy_amt").over(w.rowsBetween(Window.unboundedPreceding, 0)),
-            F.col("_total"),
-        )
-        .cast("double")
-        .alias("cum_share"),
+        safe_ratio(
+            F.sum("denied_potential_allowed_proxy_amt").over(w.rowsBetween(Window.unboundedPreceding, 0)), "_total"
+        ).alias("cum_share"),
     )
     rest = (
         ranked.agg(F.sum("denied_potential_allowed_proxy_amt").alias("_shown"), F.first("_total").alias("_total"))
@@ -80,7 +78,7 @@ def driver_pareto(pareto: DataFrame, n: int = 10) -> DataFrame:
             F.lit("Other").alias("label"),
             F.lit(None).cast("string").alias("hcpcs_cd"),
             F.col("_other").cast("double").alias("denied_potential_allowed_proxy_amt"),
-            F.try_divide(F.col("_other"), F.col("_total")).cast("double").alias("pct_of_month_total"),
+            safe_ratio("_other", "_total").alias("pct_of_month_total"),
             F.lit(1.0).alias("cum_share"),
         )
     )
@@ -103,8 +101,8 @@ def driver_concentration(pareto: DataFrame, dominance: float = 0.6) -> DataFrame
         F.max(F.when(F.col("_rk") == 1, F.col("denied_potential_allowed_proxy_amt"))).alias("_top1"),
         F.sum("denied_potential_allowed_proxy_amt").alias("_top5"),
     )
-    top1_share = F.try_divide(F.col("_top1"), F.col("_total")).cast("double")
-    top5_share = F.try_divide(F.col("_top5"), F.col("_total")).cast("double")
+    top1_share = safe_ratio("_top1", "_total")
+    top5_share = safe_ratio("_top5", "_total")
     return stats.transform(with_row, agg).select(
         "svc_month",
         "top1_label",

@@ -26,6 +26,8 @@ def _slot_select(n: int) -> str:
         if name == "primary_payer_paid_amt":
             expr = f"COALESCE({expr}, 0::DECIMAL(18,2))"
         cols.append(f"{expr} AS {name}")
+    paid = " OR ".join(f"COALESCE({src}_{n} > 0, FALSE)" for src, _, is_money in _SLOT_FIELDS if is_money)
+    cols.append(f"({paid}) AS any_amount")
     return f"SELECT desynpuf_id, clm_id, svc_dt, {n} AS line_num, {', '.join(cols)} FROM raw_dated"
 
 
@@ -58,9 +60,7 @@ claim_lines AS (
          allowed_amt, deductible_amt, coinsurance_amt, nch_pmt_amt, primary_payer_paid_amt
   FROM slots
   WHERE svc_dt IS NOT NULL
-    AND (hcpcs_cd IS NOT NULL OR COALESCE(allowed_amt > 0, FALSE) OR COALESCE(deductible_amt > 0, FALSE)
-         OR COALESCE(coinsurance_amt > 0, FALSE) OR COALESCE(nch_pmt_amt > 0, FALSE)
-         OR COALESCE(primary_payer_paid_amt > 0, FALSE))
+    AND (hcpcs_cd IS NOT NULL OR any_amount)
 ),
 params AS (
   SELECT MAX(svc_dt) + 1 AS as_of FROM claim_lines

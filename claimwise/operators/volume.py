@@ -275,7 +275,8 @@ def baseline_sensitivity(roles: DataFrame, cfg: VolumeConfig = VolumeConfig()) -
         )
         k = F.floor(F.size("_v") * cfg.trim_fraction).cast("int")
         trimmed = F.slice("_v", k + 1, F.size("_v") - 2 * k)
-        mean = F.aggregate(trimmed, F.lit(0.0), lambda acc, x: acc + x) / F.size(trimmed)
+        mean = F.aggregate(trimmed, F.lit(0.0), lambda acc, x: acc + x)
+        mean = F.try_divide(mean, F.size(trimmed))
         for method, est in (("median", _array_quantile(F.col("_v"), 0.5)), ("trimmed_mean", mean)):
             frames.append(
                 vals.select(
@@ -314,10 +315,13 @@ def volume_decision(
     sensitivity: DataFrame,
     cfg: VolumeConfig = VolumeConfig(),
 ) -> DataFrame:
-    """One staffing decision with its four flip conditions as booleans."""
+    """One staffing decision with its four flip conditions as booleans.
+
+    What cannot be judged for lack of history counts against expanding.
+    """
     days = band.agg(F.max("days_outside").alias("days_outside"))
     top3 = deltas.agg(F.coalesce(F.max("top3_abs_share"), F.lit(0.0)).alias("top3_abs_share"))
-    agree = sensitivity.agg(F.coalesce(F.min("methods_agree"), F.lit(True)).alias("methods_agree"))
+    agree = sensitivity.agg(F.coalesce(F.min("methods_agree"), F.lit(False)).alias("methods_agree"))
     row = shift.transform(with_row, validity).transform(with_row, days).transform(with_row, top3).transform(with_row, agree)
     hold = (
         ~F.col("comparator_confirmed")
@@ -326,6 +330,7 @@ def volume_decision(
         | (F.col("history_weeks") < cfg.limited_history_weeks)
         | ~F.col("methods_agree")
     )
+    hold = F.coalesce(hold, F.lit(True))
     return row.select(
         "anchor_week_start",
         "pct_change",

@@ -461,7 +461,7 @@ def trend_weeks(complete: DataFrame, n: int = 13) -> DataFrame:
         F.col("observed_paid_amt").cast("double"),
         "denial_rate",
         "mean_denial_rate_52",
-    )
+    ).orderBy("week_start")
 
 
 def rolling_trends(trend: DataFrame) -> DataFrame:

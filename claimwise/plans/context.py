@@ -24,8 +24,8 @@ from ..operators import fact as fa
 from ..operators import lines as ln
 from ..operators import pareto as pa
 from ..operators import weekly as wk
-from ..session import cut_lineage, new_run_dir, spread_scan
-from ..sources.readers import ClaimsInputs
+from ..session import cut_lineage, files_state, new_run_dir, spread_scan
+from ..sources.readers import OUTCOME_TEXT_SCHEMA, ClaimsInputs
 from ..sources.sinks import write_table
 
 log = logging.getLogger("claimwise")
@@ -155,13 +155,33 @@ class ClaimsRun:
         return write_table(df, f"{self.run_dir}/{name}", partition_by)
 
 
+    @cached_property
+    def outcomes_or_empty(self) -> DataFrame:
+        """The outcome records, or an empty table if there is no outcome file."""
+        if self.outcomes_raw is None:
+            return self.spark.createDataFrame([], OUTCOME_TEXT_SCHEMA)
+        return self.outcomes_raw
+
+
 _RUNS: dict = {}
 
 
-def claims_run(spark: SparkSession, data_dir: str, as_of: dt.date | None = None, fmt: str = "parquet") -> ClaimsRun:
-    """The run for this session, folder and as-of date, created on first use."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), as_of, fmt)
-    run = _RUNS.get(key)
-    if run is None:
-        run = _RUNS[key] = ClaimsRun(spark, data_dir, as_of, fmt=fmt)
-    return run
+def claims_run(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date | None = None,
+    fmt: str = "parquet",
+    cfg: ClaimsConfig = ClaimsConfig(),
+    refresh: bool = False,
+) -> ClaimsRun:
+    """The current run for this session, folder and parameters.
+
+    A new run starts on first use, when any file of the folder has changed
+    since, and on ``refresh``; later calls then use that one.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), as_of, fmt, repr(cfg))
+    state = files_state(spark, data_dir)
+    known = _RUNS.get(key)
+    if refresh or known is None or known[0] != state:
+        known = _RUNS[key] = (state, ClaimsRun(spark, data_dir, as_of, cfg, fmt))
+    return known[1]

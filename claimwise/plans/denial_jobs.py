@@ -187,12 +187,9 @@ def aging_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_recovery_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned outcomes, latest row per claim."""
+    """Cleaned outcomes, latest row per claim; without an outcome file, a warning and no rows."""
     run = claims_run(spark, data_dir)
-    raw = run.outcomes_raw
-    if raw is None:
-        raise ValueError("no outcome table")
-    return _doubles(oc.latest_outcomes(oc.clean_outcomes(raw)), ["realized_recovery_amt"])
+    return _doubles(oc.latest_outcomes(oc.clean_outcomes(run.outcomes_or_empty)), ["realized_recovery_amt"])
 
 
 def _recovery(run: ClaimsRun):

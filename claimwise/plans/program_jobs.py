@@ -19,13 +19,13 @@ def queue_roi_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triage_vs_fifo_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = claims_run(spark, data_dir)
-    return pg.triage_vs_fifo(run.workqueue, run.outcomes_raw, run.as_of, cfg=run.cfg)
+    return pg.triage_vs_fifo(run.workqueue, run.outcomes_or_empty, run.as_of, cfg=run.cfg)
 
 
 def queue_success_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = claims_run(spark, data_dir)
     queue = dn.recovery_workqueue(run.current, run.cfg.queue_size)
-    return pg.queue_success_metrics(queue, run.workqueue, run.outcomes_raw, run.as_of, run.cfg)
+    return pg.queue_success_metrics(queue, run.workqueue, run.outcomes_or_empty, run.as_of, run.cfg)
 
 
 def integrity_monitors_job(spark: SparkSession, data_dir: str) -> DataFrame:

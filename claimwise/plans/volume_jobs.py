@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..config import VolumeConfig
 from ..operators import volume as vo
-from ..session import cut_lineage, new_run_dir
+from ..session import cut_lineage, files_state, new_run_dir
 from ..sources.readers import ClaimsInputs
 from ..sources.sinks import export_csv
 
@@ -39,10 +39,11 @@ _RUNS: dict = {}
 
 
 def volume_run(spark: SparkSession, data_dir: str) -> VolumeRun:
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    if key not in _RUNS:
-        _RUNS[key] = VolumeRun(spark, data_dir)
-    return _RUNS[key]
+    """The run for this session and folder; a new one starts when any file has changed."""
+    key, state = (spark.sparkContext.applicationId, data_dir.rstrip("/")), files_state(spark, data_dir)
+    if key not in _RUNS or _RUNS[key][0] != state:
+        _RUNS[key] = (state, VolumeRun(spark, data_dir))
+    return _RUNS[key][1]
 
 
 def volume_daily_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def files_state(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """Number and combined hash of the paths, sizes and times of all files below ``folder``; none is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    mark = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return tuple(files.agg(F.count("path"), F.coalesce(mark, F.lit(0))).first())
+
+
 def spread_scan(df: DataFrame) -> DataFrame:
     """Spread a scan that arrives in fewer splits than the cluster has cores.
 
