@@ -124,11 +124,12 @@ ACTION_CATEGORY_RULES = [
 DEFAULT_ACTION_CATEGORY = "OTHER_ACTION"
 ACTION_CATEGORIES = [c for c, _ in ACTION_CATEGORY_RULES] + [DEFAULT_ACTION_CATEGORY]
 
+# Owner team of each category, named as for the buckets so that a team's work adds up.
 CATEGORY_OWNERS = {
-    "AUTH_REQUIRED": "Prior auth team",
-    "ELIGIBILITY": "Patient access",
+    "AUTH_REQUIRED": "Eligibility/Auth team",
+    "ELIGIBILITY": "Eligibility/Auth team",
     "CODING_MODIFIER": "Coding/CDI",
-    "MEDICAL_RECORDS": "HIM / medical records",
+    "MEDICAL_RECORDS": "Coding/CDI",
     "TIMELY_FILING": "Billing",
     "DUPLICATE": "Billing",
     "CONTRACTUAL": "Contracting/RCM lead",
@@ -141,9 +142,9 @@ CATEGORY_CHECKLISTS = {
     "CODING_MODIFIER": "Coded claim; coding guideline cited",
     "MEDICAL_RECORDS": "Clinical note; record request log",
     "TIMELY_FILING": "Submission receipt; filing limit",
-    "DUPLICATE": "Original claim id",
+    "DUPLICATE": "Original claim id; submission history",
     "CONTRACTUAL": "Contract clause; fee schedule",
-    "OTHER_ACTION": "Remittance advice",
+    "OTHER_ACTION": "Remittance advice; claim notes",
 }
 CATEGORY_FIXES = {
     "AUTH_REQUIRED": "Authorization check built into scheduling",

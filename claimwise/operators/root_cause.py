@@ -75,14 +75,14 @@ def root_cause_summary(current: DataFrame, limit: int = 50) -> DataFrame:
 
 
 def top_patterns(patterns: DataFrame, summary: DataFrame, k: int = 5) -> DataFrame:
-    """The k largest patterns of each bucket, with the bucket's rank from the summary."""
+    """The k largest patterns of each bucket, in the order of the buckets' ranks in the summary."""
     w = Window.partitionBy("denial_bucket").orderBy(F.col("denied_amount_sum").desc(), F.col("pattern_text").asc())
     ranked = patterns.withColumn("pattern_rank", F.row_number().over(w).cast("int")).filter(
         F.col("pattern_rank") <= k
     )
     return ranked.join(summary.select("denial_bucket", F.col("rank").alias("bucket_rank")), "denial_bucket").select(
         "bucket_rank", "denial_bucket", "pattern_rank", "pattern_text", "action_category", "denied_amount_sum", "n_claims"
-    )
+    ).orderBy("bucket_rank", "pattern_rank")
 
 
 def ticket_pack(patterns: DataFrame, n: int = 10) -> DataFrame:
