@@ -2,10 +2,10 @@
 
 Every string of the given length belongs to an anchor, a position that its own
 bytes determine, so equal strings meet under equal anchors. Only anchors that
-occur more than once matter. If all strings of an anchor, taken as one piece,
-occur elsewhere, they are all repeated. What is left are the edges of repeated
-passages: their bytes are brought together by anchor and compared string by
-string. No pairs are formed, and no text is shuffled as a whole.
+occur more than once matter. Equal surroundings of an anchor are counted and
+kept once. Different ones are brought together by anchor, and a suffix array
+of each shard shows which of their strings are equal. No pairs are formed, and
+no text is shuffled as a whole.
 """
 
 from __future__ import annotations
@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 from ..session import join_dimension
 from .anchors import Hashed, anchors
 from .store import stored
+from .suffixes import joined, repeated
 
-#: Edges whose strings are compared at once; an anchor with more is dealt over several tasks.
-TOGETHER = 20_000
+#: Pieces in one suffix array, about; small arrays stay in the processor's cache.
+SHARD = 2_000
+#: Most pieces of one anchor that a suffix array takes; the strings of an anchor with more are counted by hash.
+TOGETHER = 8_000
 
 
 def _bytes(text: str | None) -> bytes:
@@ -42,13 +45,30 @@ def _find_anchors(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.D
                 yield pd.DataFrame({"key": key, **columns})
 
 
-def _cut_edges(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """The bytes of each listed piece of a text."""
+def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, bytes, list]]:
+    """Each text with its listed pieces; a copy in the same task is left out."""
+    seen = set()
     for batch in batches:
         for key, text, pieces in zip(batch["key"], batch["text"], batch["pieces"]):
-            data = _bytes(text)
-            rows = [(p["anchor"], p["part"], p["parts"], key, p["first"], p["alone"], data[p["first"] : p["last"] + length]) for p in pieces]
-            yield pd.DataFrame(rows, columns=["anchor", "part", "parts", "key", "first", "alone", "data"])
+            if key not in seen:
+                seen.add(key)
+                yield key, _bytes(text), pieces
+
+
+def _cut_edges(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """The bytes of each listed piece of a text."""
+    for key, data, pieces in _cut(batches):
+        rows = [(p["anchor"], key, p["first"], p["alone"], data[p["first"] : p["last"] + length]) for p in pieces]
+        yield pd.DataFrame(rows, columns=["anchor", "key", "first", "alone", "data"])
+
+
+def _cut_strings(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """The hash of each string in the listed pieces of a text."""
+    for key, data, pieces in _cut(batches):
+        hashed = Hashed(data)
+        at = np.concatenate([np.arange(p["first"], p["last"] + 1) for p in pieces])
+        alone = np.repeat([p["alone"] for p in pieces], [p["last"] - p["first"] + 1 for p in pieces])
+        yield pd.DataFrame({"value": hashed.of(at, at + length).view(np.int64), "key": key, "start": at, "alone": alone})
 
 
 def _runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,39 +79,29 @@ def _runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _compare(edges: pd.DataFrame, length: int) -> pd.DataFrame:
     """``(key, start, end)`` of the strings in pieces that stand alone which other pieces have too."""
-    sizes = edges["data"].map(len).to_numpy()
-    offsets = np.cumsum(sizes) - sizes
-    data = Hashed(b"".join(edges["data"]))
-    counts = sizes - length + 1
-    piece = np.repeat(np.arange(len(edges)), counts)
-    at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - offsets, counts)
-    value = data.of(at, at + length)
-    mine = value % edges["parts"].to_numpy(np.uint64)[piece] == edges["part"].to_numpy(np.uint64)[piece]
-    piece, at, value = piece[mine], at[mine], value[mine]
-    _, which, often = np.unique(value, return_inverse=True, return_counts=True)
-    found = (often[which] > 1) & edges["alone"].to_numpy(bool)[piece]
-    if not found.any():
+    offsets = np.append(0, np.cumsum(edges["data"].map(len) + 1))  # a mark follows each piece
+    found = repeated(joined(edges["data"]), length)
+    found = found[edges["alone"].to_numpy(bool)[np.searchsorted(offsets, found, side="right") - 1]]
+    if not len(found):
         return pd.DataFrame({"key": [], "start": [], "end": []}, dtype="int64")
-    # one gap between pieces keeps their runs apart
-    first, last = _runs(at[found] + piece[found])
-    owner = np.searchsorted(offsets + np.arange(len(edges)), first, side="right") - 1
-    start = first - owner - offsets[owner] + edges["first"].to_numpy()[owner]
+    first, last = _runs(found)
+    owner = np.searchsorted(offsets, first, side="right") - 1
+    start = first - offsets[owner] + edges["first"].to_numpy()[owner]
     return pd.DataFrame({"key": edges["key"].to_numpy()[owner], "start": start, "end": start + last - first + length})
 
 
 def _compare_edges(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     """Compare pieces that come sorted by anchor, many anchors at a time."""
-    held = []
+    held = pd.DataFrame()
     for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= TOGETHER:
-            rows = pd.concat(held, ignore_index=True)
-            going_on = rows["anchor"] == rows["anchor"].iloc[-1]  # its other pieces may follow
-            if not going_on.all():
-                yield _compare(rows[~going_on].reset_index(drop=True), length)
-            held = [rows[going_on]]
-    if held:
-        yield _compare(pd.concat(held, ignore_index=True), length)
+        rows = pd.concat([held, batch], ignore_index=True)
+        going_on = rows["anchor"] == rows["anchor"].iloc[-1]  # its other pieces may follow
+        held, rows = rows[going_on], rows[~going_on]
+        first = rows.index.to_series().groupby(rows["anchor"]).transform("min")
+        for _, shard in rows.groupby(first // SHARD):
+            yield _compare(shard, length)
+    if len(held):
+        yield _compare(held, length)
 
 
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -127,18 +137,22 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
 
     # an anchor's pieces are compared if one of them stands alone and there is another
     mixed = pieces.groupBy("anchor").agg(F.count("*").alias("m"), F.min("k").alias("least")).where("m > 1 and least = 1")
-    parts = (1 + F.col("m") / TOGETHER).cast("int")
-    edges = pieces.join(mixed.select("anchor", parts.alias("parts")), "anchor")
-    edges = edges.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    edge = F.struct("anchor", "part", "parts", "at.first", "at.last", (F.col("k") == 1).alias("alone"))
-    edges = stored(edges.groupBy("at.key").agg(F.collect_list(edge).alias("pieces")), "edges")
-    cut = join_dimension(texts, edges, "key", "inner").mapInPandas(
-        lambda batches: _cut_edges(batches, length),
-        "anchor bigint, part int, parts int, key bigint, first int, alone boolean, data binary",
+    edge = F.struct("anchor", "at.first", "at.last", (F.col("k") == 1).alias("alone"))
+    edges = pieces.join(mixed, "anchor").groupBy("at.key", (F.col("m") > TOGETHER).alias("crowded"))
+    edges = stored(edges.agg(F.collect_list(edge).alias("pieces")), "edges")
+    cut = join_dimension(texts, edges.where("not crowded"), "key", "inner").mapInPandas(
+        lambda batches: _cut_edges(batches, length), "anchor bigint, key bigint, first int, alone boolean, data binary"
+    )
+    dealt = cut.repartition("anchor").sortWithinPartitions("anchor")
+    partly = dealt.mapInPandas(lambda batches: _compare_edges(batches, length), "key bigint, start int, end int")
+
+    strings = join_dimension(texts, edges.where("crowded"), "key", "inner").mapInPandas(
+        lambda batches: _cut_strings(batches, length), "value bigint, key bigint, start int, alone boolean"
     )
-    dealt = cut.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-    compare = lambda batches: _compare_edges(batches, length)
-    partly = dealt.mapInPandas(compare, "key bigint, start int, end int")
+    strings = stored(strings, "crowded-strings")
+    once = strings.groupBy("value").agg(F.count("*").alias("n"), F.first("key").alias("key"), F.first("start").alias("start"))
+    often = strings.where("alone").join(once.where("n = 1"), ["key", "start"], "left_anti")
+    partly = partly.union(often.select("key", "start", F.col("start") + length))
     ranges = whole.union(partly).distinct().groupBy("key")
     return stored(ranges.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")), "ranges")
 

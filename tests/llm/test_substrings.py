@@ -22,9 +22,10 @@ def plain(texts, length):
         yield len(d), sum(gone), spans, bytes(b for b, g in zip(d, gone) if not g)
 
 
-@pytest.mark.parametrize("together", [20_000, 7])
-def test_removed_bytes_equal_the_plain_version(spark, monkeypatch, together):
+@pytest.mark.parametrize("together, shard", [(8_000, 2_000), (7, 3), (0, 1)])
+def test_removed_bytes_equal_the_plain_version(spark, monkeypatch, together, shard):
     monkeypatch.setattr(substrings, "TOGETHER", together)
+    monkeypatch.setattr(substrings, "SHARD", shard)
     rng, length = random.Random(6), 40
     text = lambda n: "".join(rng.choices("abcé \n", k=n))
     passages = [text(rng.choice([25, 39, 40, 41, 60, 200])) for _ in range(12)]
