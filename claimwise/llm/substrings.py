@@ -33,7 +33,20 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
-def _find_anchors(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+def _gather(parts: Iterator[dict]) -> Iterator[pd.DataFrame]:
+    """Put the few rows of each text together: handing over a table costs more than most texts do."""
+    held, rows = [], 0
+    for part in parts:
+        held.append(part)
+        rows += len(part["key"])
+        if rows >= TOGETHER:
+            yield pd.DataFrame({name: np.concatenate([p[name] for p in held]) for name in part})
+            held, rows = [], 0
+    if held:
+        yield pd.DataFrame({name: np.concatenate([p[name] for p in held]) for name in held[0]})
+
+
+def _find_anchors(batches: Iterator[pd.DataFrame], length: int) -> Iterator[dict]:
     """``(key, anchor, piece, first, last)`` of every anchor; ``piece`` is the hash of all its strings as one."""
     for batch in batches:
         for key, text in zip(batch["key"], batch["text"]):
@@ -42,7 +55,7 @@ def _find_anchors(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.D
             if len(at):
                 anchor, piece = data.of(at, at + length // 2), data.of(first, last + length)
                 columns = {"anchor": anchor.view(np.int64), "piece": piece.view(np.int64), "first": first, "last": last}
-                yield pd.DataFrame({"key": key, **columns})
+                yield {"key": np.full(len(at), key), **columns}
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, bytes, list]]:
@@ -55,20 +68,23 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, bytes, list]]:
                 yield key, _bytes(text), pieces
 
 
-def _cut_edges(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+def _cut_edges(batches: Iterator[pd.DataFrame], length: int) -> Iterator[dict]:
     """The bytes of each listed piece of a text."""
     for key, data, pieces in _cut(batches):
-        rows = [(p["anchor"], key, p["first"], p["alone"], data[p["first"] : p["last"] + length]) for p in pieces]
-        yield pd.DataFrame(rows, columns=["anchor", "key", "first", "alone", "data"])
+        columns = {name: np.array([p[name] for p in pieces]) for name in ("anchor", "first", "alone")}
+        cut = np.empty(len(pieces), object)
+        cut[:] = [data[p["first"] : p["last"] + length] for p in pieces]
+        yield {"key": np.full(len(pieces), key), **columns, "data": cut}
 
 
-def _cut_strings(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+def _cut_strings(batches: Iterator[pd.DataFrame], length: int) -> Iterator[dict]:
     """The hash of each string in the listed pieces of a text."""
     for key, data, pieces in _cut(batches):
         hashed = Hashed(data)
         at = np.concatenate([np.arange(p["first"], p["last"] + 1) for p in pieces])
         alone = np.repeat([p["alone"] for p in pieces], [p["last"] - p["first"] + 1 for p in pieces])
-        yield pd.DataFrame({"value": hashed.of(at, at + length).view(np.int64), "key": key, "start": at, "alone": alone})
+        value = hashed.of(at, at + length).view(np.int64)
+        yield {"value": value, "key": np.full(len(at), key), "start": at, "alone": alone}
 
 
 def _runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +139,7 @@ def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     """``(key, ranges)``: byte ranges of ``texts (key, text)`` covered by strings that also start elsewhere."""
-    find = lambda batches: _find_anchors(batches, length)
+    find = lambda batches: _gather(_find_anchors(batches, length))
     found = texts.mapInPandas(find, "key bigint, anchor bigint, piece bigint, first int, last int")
     found = stored(found, "anchors")
     often = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "repeated-anchors")
@@ -141,13 +157,15 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     edges = pieces.join(mixed, "anchor").groupBy("at.key", (F.col("m") > TOGETHER).alias("crowded"))
     edges = stored(edges.agg(F.collect_list(edge).alias("pieces")), "edges")
     cut = join_dimension(texts, edges.where("not crowded"), "key", "inner").mapInPandas(
-        lambda batches: _cut_edges(batches, length), "anchor bigint, key bigint, first int, alone boolean, data binary"
+        lambda batches: _gather(_cut_edges(batches, length)),
+        "key bigint, anchor bigint, first int, alone boolean, data binary",
     )
     dealt = cut.repartition("anchor").sortWithinPartitions("anchor")
     partly = dealt.mapInPandas(lambda batches: _compare_edges(batches, length), "key bigint, start int, end int")
 
     strings = join_dimension(texts, edges.where("crowded"), "key", "inner").mapInPandas(
-        lambda batches: _cut_strings(batches, length), "value bigint, key bigint, start int, alone boolean"
+        lambda batches: _gather(_cut_strings(batches, length)),
+        "value bigint, key bigint, start int, alone boolean",
     )
     strings = stored(strings, "crowded-strings")
     once = strings.groupBy("value").agg(F.count("*").alias("n"), F.first("key").alias("key"), F.first("start").alias("start"))
