@@ -10,7 +10,7 @@ linked forms a cluster, of which one occurrence stays.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -32,19 +32,30 @@ MIXERS = np.random.default_rng(11).integers(1, 2**63, BANDS * ROWS, dtype=np.uin
 BLOCK = 1 << 20
 
 
-def _shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the five-word shingles of all lines, and where each line's begin; case doesn't count."""
+def word_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all lines, and the number of words in each; case doesn't count."""
     words = [t.lower().encode("utf-8", "surrogatepass").split() for t in lines]
     sizes = np.array([len(w) for w in words])
-    h = np.fromiter((xxhash.xxh3_64_intdigest(x) for w in words for x in w), np.uint64, sizes.sum())
-    n = len(h) - SHINGLE + 1
+    return np.fromiter((xxhash.xxh3_64_intdigest(x) for w in words for x in w), np.uint64, sizes.sum()), sizes
+
+
+def mixed(h: np.ndarray, offsets: Sequence[int]) -> np.ndarray:
+    """One hash for each place of ``h``, of the values at these offsets from it."""
+    n = len(h) - offsets[-1]
     out = np.zeros(n, np.uint64)
-    for k in range(SHINGLE):
+    for k in offsets:
         out = (out ^ h[k : k + n]) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
+    return out
+
+
+def _shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the five-word shingles of all lines, and where each line's begin."""
+    h, sizes = word_hashes(lines)
+    out = mixed(h, range(SHINGLE))
     line = np.repeat(np.arange(len(lines)), sizes)
     sizes = sizes - SHINGLE + 1
-    return out[line[:n] == line[SHINGLE - 1 :]], np.cumsum(sizes) - sizes
+    return out[line[: len(out)] == line[SHINGLE - 1 :]], np.cumsum(sizes) - sizes
 
 
 def _blocks(lines: list[str]) -> Iterator[list[str]]:

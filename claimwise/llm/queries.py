@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, mixing, paragraphs, pii, quality_rules, sharding, simhash, substrings, toxicity, warc
+from . import decontaminate, mixing, passages, pii, quality_rules, sharding, simhash, substrings, toxicity, warc
 from .store import documents
 
 
@@ -50,8 +50,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every occurrence of a paragraph that repeats in the corpus, and whether it is removed."""
-    return paragraphs.repeated_paragraphs(documents(spark, data_dir))
+    """Every occurrence of a paragraph or passage that repeats in the corpus, and whether it is removed."""
+    return passages.repeated_passages(documents(spark, data_dir))
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
