@@ -1,11 +1,12 @@
 """Personal data in documents: formally proven spans, and more that boosted trees find alike.
 
 Wide patterns propose everything that might be personal data. What a formal
-check proves (a valid card number, a complete address) is kept and also serves
-as the labels for gradient-boosted trees over the format and surroundings of
-the candidates. Candidates that the checks miss are added where the trees'
-score reaches the threshold at which, on candidates held out from training,
-nearly all are proven.
+check proves (a valid card number, a complete address) is kept. Gradient-boosted
+trees learn to tell it from what is clearly something else (dates, amounts,
+parts of names) by format and surroundings, without the marks that the checks
+go by. Candidates that are neither are open: they are added where the trees'
+score reaches the threshold at which, on labelled candidates of their kind held
+out from training, nearly all are proven. Candidates may overlap until then.
 """
 
 from __future__ import annotations
@@ -18,16 +19,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .pii_spans import KINDS, candidates, proven
+from .pii_spans import KINDS, Span, candidates, proven, settled
 from .store import stored
 
 #: Candidates to learn from, about.
 SAMPLE = 20_000
 
 SPAN = "start int, kind int, end int"
-FOUND = f"doc_id bigint, base array<struct<{SPAN}>>, wide array<struct<{SPAN}, fresh boolean, label double, features array<double>>>"
+FOUND = f"doc_id bigint, base array<struct<{SPAN}>>, wide array<struct<{SPAN}, label double, features array<double>>>"
 _SPAN = [("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]
-_WIDE = [*_SPAN, ("fresh", pa.bool_()), ("label", pa.float64()), ("features", pa.list_(pa.float64()))]
+_WIDE = [*_SPAN, ("label", pa.float64()), ("features", pa.list_(pa.float64()))]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,41 +39,51 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spans = proven(text)
             base.append([s._asdict() for s in spans])
             found = candidates(text, spans)
-            wide.append([s._asdict() | {"fresh": n, "label": y, "features": x} for s, n, y, x in found])
+            wide.append([s._asdict() | {"label": y, "features": x} for s, y, x in found])
         columns = [batch.column("doc_id"), pa.array(base, pa.list_(pa.struct(_SPAN))), pa.array(wide, pa.list_(pa.struct(_WIDE)))]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "base", "wide"])
 
 
-def _threshold(scored: DataFrame, precision: float) -> float | None:
-    """Lowest score from which on at least ``precision`` of the candidates are proven; None if there is none."""
-    bins = scored.groupBy(F.floor(F.col("p") * 100).alias("bin")).agg(F.count("*").alias("n"), F.sum("label").alias("y"))
-    total = right = 0
-    lowest = None
-    for b in sorted(bins.collect(), key=lambda b: -b.bin):  # at most 101 rows
-        total, right = total + b.n, right + b.y
-        if total >= 20 and right >= precision * total:
-            lowest = b.bin / 100
+def _thresholds(scored: DataFrame, precision: float) -> dict[int, float]:
+    """By kind, the lowest score of 0.5 or more from which on at least ``precision`` of the labelled candidates are proven, if any."""
+    bins = scored.groupBy("kind", F.floor(F.col("p") * 100).alias("bin")).agg(F.count("*").alias("n"), F.sum("label").alias("y"))
+    bins, lowest = bins.collect(), {}  # at most 101 rows a kind
+    for kind in {b.kind for b in bins}:
+        for least in range(100, 49, -1):
+            above = [b for b in bins if b.kind == kind and b.bin >= least]
+            total = sum(b.n for b in above)
+            if total >= 20 and sum(b.y for b in above) >= precision * total:
+                lowest[kind] = least / 100
     return lowest
 
 
+def _settle(spans):
+    return settled([(s.p, Span(s.start, s.kind, s.end)) for s in spans])
+
+
 def _added(found: DataFrame, precision: float) -> DataFrame | None:
     """``(row, added)``: the spans that the trees add to each document."""
     wide = found.where(F.size("wide") > 0).select("row", F.explode("wide").alias("w")).select("row", "w.*")
     wide = stored(wide.withColumn("fold", F.pmod(F.xxhash64("row"), F.lit(4))), "candidates")
-    counts = wide.where("fold > 0").agg(F.count("*").alias("n"), F.sum("label").alias("y")).first()
+    labelled = wide.fillna(0.0, "label")
+    counts = labelled.where("fold > 0").agg(F.count("*").alias("n"), F.sum("label").alias("y")).first()
     if not counts.n or counts.y in (0, counts.n):
         return None
     share = SAMPLE / counts.n
-    learn = wide.where((F.col("fold") > 0) & (F.pmod(F.xxhash64("row", "start"), F.lit(1 << 20)) < share * (1 << 20)))
+    learn = labelled.where((F.col("fold") > 0) & (F.pmod(F.xxhash64("row", "start", "end"), F.lit(1 << 20)) < share * (1 << 20)))
     trees = GBTClassifier(labelCol="label", featuresCol="x", maxIter=10, maxDepth=4, seed=7)
     vector = array_to_vector("features").alias("x")
     model = trees.fit(learn.select("label", vector))
-    scored = model.transform(wide.select("*", vector)).withColumn("p", vector_to_array("probability")[1])
-    lowest = _threshold(scored.where("fold = 0"), precision)
-    if lowest is None:
+    score = lambda rows: model.transform(rows.select("*", vector)).withColumn("p", vector_to_array("probability")[1])
+    lowest = _thresholds(score(labelled.where("fold = 0")), precision)
+    if not lowest:
         return None
-    chosen = scored.where(F.col("fresh") & (F.col("p") >= lowest))
-    return chosen.groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("added"))
+    enough = F.lit(False)
+    for kind, p in lowest.items():
+        enough |= (F.col("kind") == kind) & (F.col("p") >= p)
+    chosen = score(wide.where("label is null")).where(enough)
+    spans = chosen.groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end", "p")).alias("spans"))
+    return spans.select("row", F.udf(_settle, f"array<struct<{SPAN}>>")("spans").alias("added"))
 
 
 def _written(spans: Column) -> Column:

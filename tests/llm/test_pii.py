@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from claimwise.llm import pii
-from claimwise.llm.pii_spans import KINDS, luhn, proven
+from claimwise.llm.pii_spans import KINDS, Span, candidates, luhn, proven, settled
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -62,3 +62,11 @@ def test_documents(spark):
         assert r.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
         assert set(written) <= set(r.spans.split(",")) | {""}
     assert pii.personal_data(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_overlapping_candidates():
+    text = "555-123-4568 10.0.0.1 " + " ".join(["212 555 0100"] * 60)
+    open_spans = {text[s.start : s.end] for s, label, _ in candidates(text, proven(text)) if label is None}
+    assert {"555-123-4568", "212 555 0100"} <= open_spans
+    spans = [(0.9, Span(0, 3, 12)), (0.8, Span(4, 3, 20)), (0.9, Span(0, 3, 8)), (0.7, Span(12, 3, 20))]
+    assert settled(spans) == [Span(0, 3, 12), Span(12, 3, 20)]
