@@ -65,7 +65,7 @@ def _added(found: DataFrame, precision: float) -> DataFrame | None:
     """``(row, added)``: the spans that the trees add to each document."""
     wide = found.where(F.size("wide") > 0).select("row", F.explode("wide").alias("w")).select("row", "w.*")
     wide = stored(wide.withColumn("fold", F.pmod(F.xxhash64("row"), F.lit(4))), "candidates")
-    labelled = wide.fillna(0.0, "label")
+    labelled = wide.where("label is not null")
     counts = labelled.where("fold > 0").agg(F.count("*").alias("n"), F.sum("label").alias("y")).first()
     if not counts.n or counts.y in (0, counts.n):
         return None

@@ -64,6 +64,26 @@ def test_documents(spark):
     assert pii.personal_data(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
 
+def test_numbers_that_no_check_proves_are_found(spark):
+    rng = random.Random(5)
+    n = lambda k: "".join(rng.choices("123456789", k=k))
+    texts, planted = [], {}
+    for i in range(600):
+        texts.append(f"Order of 2024-0{rng.randrange(1, 10)}-1{rng.randrange(10)}, ${n(8)}, item x{n(9)}. Call +1 {n(3)}-{n(3)}-{n(4)} or write to u{n(2)}@mail.example.com")
+        if i % 10 == 0:
+            number, other = f"{n(3)}-{n(3)}-{n(4)}", f"{n(3)}-{n(3)}-{n(4)}"
+            planted[len(texts)] = {number, other, "jo.doe[at]mail.example.com"}
+            texts.append(f"Call {number} 10.0.0.1 or call {other} or write to jo.doe[at]mail.example.com")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = wanted = wrong = 0
+    for r in pii.personal_data(docs).collect():
+        text, base = texts[r.doc_id], {f"{KINDS[k]}:{a}:{b}" for a, k, b in plain(texts[r.doc_id])}
+        added = {text[int(a) : int(b)] for _, a, b in (s.split(":") for s in set(r.spans.split(",")) - base - {""})}
+        mine = planted.get(r.doc_id, set())
+        found, wanted, wrong = found + len(added & mine), wanted + len(mine), wrong + len(added - mine)
+    assert found >= 0.9 * wanted and wrong <= 0.02 * wanted
+
+
 def test_overlapping_candidates():
     text = "555-123-4568 10.0.0.1 " + " ".join(["212 555 0100"] * 60)
     open_spans = {text[s.start : s.end] for s, label, _ in candidates(text, proven(text)) if label is None}
