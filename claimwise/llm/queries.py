@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, mixing, passages, pii, quality_rules, sharding, simhash, substrings, toxicity, warc
+from . import (
+    decontaminate,
+    language,
+    mixing,
+    passages,
+    phrases,
+    pii,
+    quality_rules,
+    sharding,
+    simhash,
+    substrings,
+    toxicity,
+    warc,
+)
 from .store import documents
 
 
@@ -58,3 +71,13 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the byte strings of 400 that repeat in the corpus."""
     out = substrings.remove_repeats(documents(spark, data_dir), length=400)
     return out.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the documents that are not held out."""
+    return language.identify(documents(spark, data_dir))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(documents(spark, data_dir), longest=3, at_least=10, best=2000)
