@@ -6,7 +6,10 @@ import numpy as np
 
 
 class Node(dict):
-    """Leads from a word to the next node or to a hash table."""
+    """Leads from a word to the next node or to a hash table; ``END`` to the count of what ends here."""
+
+
+END = -1
 
 
 class HatTrie:
@@ -25,10 +28,12 @@ class HatTrie:
 
     def add(self, sequence: tuple[int, ...], times: int) -> None:
         node, depth = self.root, 0
-        while type(below := node.get(sequence[depth])) is Node:
+        word = sequence[0]
+        while type(below := node.get(word)) is Node:
             node, depth = below, depth + 1
+            word = sequence[depth] if depth < len(sequence) else END
         if below is None:
-            below = node[sequence[depth]] = {}
+            below = node[word] = {}
         rest = sequence[depth + 1 :]
         if rest in below:
             below[rest] += times
@@ -36,13 +41,13 @@ class HatTrie:
         below[rest] = times
         self.size += 1
         self.sizes[sequence[0]] = self.sizes.get(sequence[0], 0) + 1
-        if len(below) > self.burst and all(below):
-            node[sequence[depth]] = self._burst(below)
+        if len(below) > self.burst and len(rest) > 1:  # tables of single words would gain nothing
+            node[word] = self._burst(below)
 
     def _burst(self, table: dict[tuple[int, ...], int]) -> Node:
         node = Node()
         for rest, times in table.items():
-            node.setdefault(rest[0], {})[rest[1:]] = times
+            node.setdefault(rest[0] if rest else END, {})[rest[1:]] = times
         return node
 
     def take(self, left: int = 0) -> dict[tuple[int, ...], int]:
@@ -56,7 +61,7 @@ class HatTrie:
             while open_:
                 start, below = open_.pop()
                 if type(below) is Node:
-                    open_ += [(start + (word,), table) for word, table in below.items()]
+                    open_ += [(start if word == END else start + (word,), table) for word, table in below.items()]
                 else:
                     taken.update((start + rest, times) for rest, times in below.items())
         return taken
