@@ -63,7 +63,7 @@ class HatTrie:
                 if type(below) is Node:
                     open_ += [(start if word == END else start + (word,), table) for word, table in below.items()]
                 else:
-                    taken.update((start + rest, times) for rest, times in below.items())
+                    taken.update(zip(map(start.__add__, below), below.values()))
         return taken
 
 

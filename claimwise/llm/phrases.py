@@ -10,9 +10,11 @@ only where both phrases one word shorter are frequent enough themselves.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +22,11 @@ from pyspark.sql import functions as F
 from .hat_trie import HatTrie, distinct_windows
 from .store import stored
 
-#: Sequences one task holds before it hands over half of them.
-HELD = 1_000_000
+#: Sequences, and different words, that one task holds before it hands over half of them.
+HELD = 400_000
+#: Characters of text counted together.
+PORTION = 1 << 22
+NONE = np.empty(0, np.int64)
 #: Slots of the filter of frequent phrases, 2**26 bits or 8 MB at any size of the corpus. Phrases that
 #: share a slot are counted without need; none is missed.
 SLOTS = 1 << 26
@@ -82,21 +87,35 @@ def _starts(numbers: np.ndarray, length: int) -> np.ndarray:
 
 def _run(lang: str, taken: dict[tuple[int, ...], int], words: Words) -> pa.RecordBatch:
     """Counted sequences as rows, in the order of the phrases."""
-    counted = sorted((b" ".join([words.names[w] for w in sequence]), times) for sequence, times in taken.items())
-    return _rows(lang, [phrase for phrase, _ in counted], [times for _, times in counted])
-
-
-def _rows(lang: str, phrases: list[bytes], times: list[int]) -> pa.RecordBatch:
-    columns = [pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(times, pa.int64())]
+    names, phrases, times = pa.array(words.names, pa.binary()), [], []
+    for length in sorted(set(map(len, taken))):
+        some = [sequence for sequence in taken if len(sequence) == length]
+        numbers = np.fromiter(chain.from_iterable(some), np.int64, length * len(some)).reshape(-1, length)
+        phrases.append(pc.binary_join_element_wise(*(names.take(pa.array(column)) for column in numbers.T), b" "))
+        times.append(np.fromiter(map(taken.__getitem__, some), np.int64, len(some)))
+    found = pa.table({"phrase": pa.chunked_array(phrases, pa.binary()).combine_chunks(), "n": np.concatenate([NONE, *times])})
+    found = found.sort_by("phrase")
+    return _rows(lang, found["phrase"].combine_chunks(), found["n"].combine_chunks())
+
+
+def _rows(lang: str, phrases: pa.Array, times: pa.Array) -> pa.RecordBatch:
+    columns = [pa.array([lang]).take(pa.array(np.zeros(len(phrases), np.int64))), phrases.cast(pa.string()), times]
     return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
 
 def _by_lang(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[str, list[str]]]:
+    """Values of each language, in portions of about ``PORTION`` characters unless one value alone is longer."""
+    groups: dict[str, list[str]] = {}
+    sizes: dict[str, int] = {}
     for batch in batches:
-        groups: dict[str, list[str]] = {}
-        for lang, value in zip(batch.column("lang").to_pylist(), batch.column(column).to_pylist()):
+        for lang, value in zip(batch.column("lang"), batch.column(column)):
+            lang, value = lang.as_py(), value.as_py()
             groups.setdefault(lang, []).append(value)
-        yield from groups.items()
+            sizes[lang] = sizes.get(lang, 0) + len(value)
+            if sizes[lang] >= PORTION:
+                yield lang, groups.pop(lang)
+                sizes[lang] = 0
+    yield from groups.items()
 
 
 def _count(batches: Iterator[pa.RecordBatch], lengths: tuple[int, ...], known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -106,7 +125,7 @@ def _count(batches: Iterator[pa.RecordBatch], lengths: tuple[int, ...], known: n
         numbers = words.encode(texts)
         trie = tries.setdefault(lang, HatTrie())
         if known is None:
-            yield _rows(lang, [b""], [int(np.count_nonzero(numbers))])
+            yield _rows(lang, pa.array([b""]), pa.array([int(np.count_nonzero(numbers))]))
         for length in lengths:
             starts = _starts(numbers, length)
             if known is not None:
@@ -114,11 +133,12 @@ def _count(batches: Iterator[pa.RecordBatch], lengths: tuple[int, ...], known: n
             rows, times = distinct_windows(numbers, starts, length)
             for sequence, n in zip(map(tuple, rows.tolist()), times.tolist()):
                 trie.add(sequence, n)
-        if len(words) > HELD or sum(t.size for t in tries.values()) > 2 * HELD:
+        if len(words) > HELD:
             yield from (_run(lang, t.take(), words) for lang, t in tries.items())
             words, tries = Words(), {}
-        elif trie.size > HELD:
-            yield _run(lang, trie.take(HELD // 2), words)
+        while (held := sum(t.size for t in tries.values())) > HELD:
+            lang, trie = max(tries.items(), key=lambda t: t[1].size)
+            yield _run(lang, trie.take(max(0, trie.size - held + HELD // 2)), words)
     yield from (_run(lang, t.take(), words) for lang, t in tries.items())
 
 
