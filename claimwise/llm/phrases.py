@@ -3,14 +3,13 @@
 Every task counts the word sequences of its texts in a trie of hash tables and
 hands over whole subtrees as sorted runs. Spark deals these by language and
 the first two words, so that no frequent word gathers in one task, and merges
-their counts. Phrases of three words and more are counted in further passes,
-only where both phrases one word shorter are frequent enough themselves.
+their counts. Phrases of three words are counted in a second pass, only where
+both phrases of two words in them are frequent enough themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +18,17 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .hat_trie import HatTrie, distinct_windows
+from .hat_trie import BITS, LONGEST, HatTrie, distinct_windows, words_of
 from .store import stored
 
-#: Sequences, and different words, that one task holds before it hands over half of them.
-HELD = 400_000
-#: Characters of text counted together.
-PORTION = 1 << 22
-NONE = np.empty(0, np.int64)
+#: Sequences one task holds before it hands over half of them.
+HELD = 1_000_000
+#: Characters of short texts, and words, counted together.
+PORTION, TOGETHER = 1 << 22, 1 << 20
 #: Slots of the filter of frequent phrases, 2**26 bits or 8 MB at any size of the corpus. Phrases that
 #: share a slot are counted without need; none is missed.
 SLOTS = 1 << 26
+BLOCK = 1 << 20
 #: A-Z to lower case; marks that end a piece to a byte that UTF-8 never holds.
 FOLD = bytes(0xFF if b in b".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 END = b"\xff"
@@ -55,11 +54,14 @@ class Words(dict):
         self.hashed = np.append(self.hashed, np.fromiter(map(xxhash.xxh3_64_intdigest, new), np.uint64, len(new)))
         return self.hashed
 
-    def encode(self, texts: Iterable[str]) -> np.ndarray:
-        """The words of all texts as numbers, with a 0 before and after every piece."""
-        joined = END.join(t.encode("utf-8", "surrogatepass").translate(FOLD) for t in texts)
-        found = joined.replace(END, b" \xff ").split()
-        return np.fromiter(map(self.__getitem__, [END, *found, END]), np.int64, len(found) + 2)
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+
+def split_words(texts: Iterable[str]) -> list[bytes]:
+    """The words of all texts, with ``END`` after every piece."""
+    joined = END.join(t.encode("utf-8", "surrogatepass").translate(FOLD) for t in texts)
+    return [*joined.replace(END, b" \xff ").split(), END]
 
 
 def _slots(lang: str, words: list[np.ndarray]) -> np.ndarray:
@@ -85,22 +87,18 @@ def _starts(numbers: np.ndarray, length: int) -> np.ndarray:
     return np.flatnonzero(np.logical_and.reduce([inside[k : k + len(numbers)] for k in range(length)]))
 
 
-def _run(lang: str, taken: dict[tuple[int, ...], int], words: Words) -> pa.RecordBatch:
-    """Counted sequences as rows, in the order of the phrases."""
-    names, phrases, times = pa.array(words.names, pa.binary()), [], []
-    for length in sorted(set(map(len, taken))):
-        some = [sequence for sequence in taken if len(sequence) == length]
-        numbers = np.fromiter(chain.from_iterable(some), np.int64, length * len(some)).reshape(-1, length)
-        phrases.append(pc.binary_join_element_wise(*(names.take(pa.array(column)) for column in numbers.T), b" "))
-        times.append(np.fromiter(map(taken.__getitem__, some), np.int64, len(some)))
-    found = pa.table({"phrase": pa.chunked_array(phrases, pa.binary()).combine_chunks(), "n": np.concatenate([NONE, *times])})
-    found = found.sort_by("phrase")
-    return _rows(lang, found["phrase"].combine_chunks(), found["n"].combine_chunks())
+def _run(lang: str, taken: tuple[np.ndarray, np.ndarray], words: Words) -> pa.RecordBatch:
+    """Counted sequences as rows, in order: their first two words, the third, and the count."""
+    names = pa.array(words.names, pa.binary())
+    first, second, third = (names.take(pa.array(column)) for column in words_of(taken[0]))
+    prefix = pc.if_else(pc.equal(second, END), first, pc.binary_join_element_wise(first, second, b" "))
+    return _rows(lang, prefix, pc.if_else(pc.equal(third, END), b"", third), taken[1])
 
 
-def _rows(lang: str, phrases: pa.Array, times: pa.Array) -> pa.RecordBatch:
-    columns = [pa.array([lang]).take(pa.array(np.zeros(len(phrases), np.int64))), phrases.cast(pa.string()), times]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
+def _rows(lang: str, prefix, rest, times) -> pa.RecordBatch:
+    langs = pa.array([lang]).take(pa.array(np.zeros(len(prefix), np.int64)))
+    texts = [pa.array(part, pa.binary()).cast(pa.string()) for part in (prefix, rest)]
+    return pa.RecordBatch.from_arrays([langs, *texts, pa.array(times, pa.int64())], ["lang", "prefix", "rest", "n"])
 
 
 def _by_lang(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[str, list[str]]]:
@@ -122,31 +120,32 @@ def _count(batches: Iterator[pa.RecordBatch], lengths: tuple[int, ...], known: n
     """Sorted runs of the phrases of one task; the phrase '' stands for all words of a language."""
     words, tries = Words(), {}
     for lang, texts in _by_lang(batches, "text"):
-        numbers = words.encode(texts)
-        trie = tries.setdefault(lang, HatTrie())
-        if known is None:
-            yield _rows(lang, pa.array([b""]), pa.array([int(np.count_nonzero(numbers))]))
-        for length in lengths:
-            starts = _starts(numbers, length)
-            if known is not None:
-                starts = starts[_often(lang, numbers, words, length - 1, known)[starts]]
-            rows, times = distinct_windows(numbers, starts, length)
-            for sequence, n in zip(map(tuple, rows.tolist()), times.tolist()):
-                trie.add(sequence, n)
-        if len(words) > HELD:
-            yield from (_run(lang, t.take(), words) for lang, t in tries.items())
-            words, tries = Words(), {}
+        found = split_words(texts)
+        for at in range(0, len(found), TOGETHER):
+            if len(words) + TOGETHER + LONGEST > 1 << BITS:
+                yield from (_run(name, t.take(), words) for name, t in tries.items())
+                words, tries = Words(), {}
+            trie = tries.setdefault(lang, HatTrie())
+            numbers = words.numbers(found[at : at + TOGETHER + LONGEST - 1])  # the last ones only end what begins before
+            if known is None:
+                yield _rows(lang, [b""], [b""], [int(np.count_nonzero(numbers[:TOGETHER]))])
+            for length in lengths:
+                starts = _starts(numbers, length)
+                if known is not None:
+                    starts = starts[_often(lang, numbers, words, length - 1, known)[starts]]
+                trie.add(*distinct_windows(numbers, starts[starts < TOGETHER], length))
         while (held := sum(t.size for t in tries.values())) > HELD:
-            lang, trie = max(tries.items(), key=lambda t: t[1].size)
-            yield _run(lang, trie.take(max(0, trie.size - held + HELD // 2)), words)
+            name, trie = max(tries.items(), key=lambda t: t[1].size)
+            yield _run(name, trie.take(max(0, trie.size - held + HELD // 2)), words)
     yield from (_run(lang, t.take(), words) for lang, t in tries.items())
 
 
 def _merged(rows: DataFrame, at_least: int, lengths: tuple[int, ...], known: np.ndarray | None = None) -> DataFrame:
     """``(lang, phrase, n)`` over all documents, for phrases that occur ``at_least`` times, and for all words together."""
-    runs = rows.mapInArrow(lambda batches: _count(batches, lengths, known), "lang string, phrase string, n bigint")
-    runs = runs.withColumn("prefix", F.substring_index("phrase", " ", 2)).repartition("lang", "prefix")
-    merged = runs.groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n")).drop("prefix")
+    runs = rows.mapInArrow(lambda batches: _count(batches, lengths, known), "lang string, prefix string, rest string, n bigint")
+    merged = runs.repartition("lang", "prefix").groupBy("lang", "prefix", "rest").agg(F.sum("n").alias("n"))
+    phrase = F.when(F.col("rest") == "", F.col("prefix")).otherwise(F.concat_ws(" ", "prefix", "rest"))
+    merged = merged.select("lang", phrase.alias("phrase"), "n")
     return stored(merged.where((F.col("n") >= at_least) | (F.col("phrase") == "")), "phrases")
 
 
@@ -156,31 +155,36 @@ def _filter(phrases: DataFrame) -> np.ndarray:
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, some in _by_lang(batches, "phrase"):
             hashes = [[xxhash.xxh3_64_intdigest(w) for w in p.encode("utf-8", "surrogatepass").split(b" ")] for p in some]
-            found = _slots(lang, list(np.array(hashes, np.uint64).T))
-            yield pa.RecordBatch.from_arrays([pa.array(found)], ["slot"])
+            found = np.unique(_slots(lang, list(np.array(hashes, np.uint64).T)))
+            yield pa.RecordBatch.from_arrays([pa.array(found // BLOCK), pa.array(found % BLOCK)], ["block", "bit"])
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks: dict[int, np.ndarray] = {}
+        for batch in batches:
+            at, bits = batch.column("block").to_numpy(), batch.column("bit").to_numpy()
+            for block in np.unique(at).tolist():
+                blocks.setdefault(block, np.zeros(BLOCK, bool))[bits[at == block]] = True
+        packed = [np.packbits(b, bitorder="little").tobytes() for b in blocks.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(blocks), pa.int64()), pa.array(packed, pa.binary())], ["block", "bits"])
 
-    found = phrases.select("lang", "phrase").mapInArrow(slots, "slot bigint")
-    bits = found.groupBy(F.expr("slot div 32").alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 32))")).alias("bits"))
-    rows = bits.toPandas()  # at most one row for 32 slots
-    table = np.zeros(SLOTS // 32, "<u4")
-    table[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return table.view(np.uint8)
+    found = phrases.select("lang", "phrase").mapInArrow(slots, "block bigint, bit bigint")
+    table = np.zeros((SLOTS // BLOCK, BLOCK // 8), np.uint8)
+    for row in found.repartition("block").mapInArrow(fold, "block bigint, bits binary").toLocalIterator():
+        table[row["block"]] = np.frombuffer(row["bits"], np.uint8)
+    return table.ravel()
 
 
-def frequent_phrases(docs: DataFrame, longest: int = 3, at_least: int = 10) -> DataFrame:
-    """``(lang, phrase, n)`` for every phrase of up to ``longest`` words that occurs ``at_least`` times in a language.
+def frequent_phrases(docs: DataFrame, at_least: int = 10) -> DataFrame:
+    """``(lang, phrase, n)`` for every phrase of up to three words that occurs ``at_least`` times in a language.
 
     The phrase '' has the number of all words. Phrases lie within a piece of
     text between the marks ``.,;:!?`` and line ends; A-Z count as a-z. Null texts are
     empty, null languages are ``und``, and repeated rows count each time.
     """
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    level = found = _merged(rows, at_least, (1, 2))
-    for length in range(3, longest + 1):
-        level = level.where(F.size(F.split("phrase", " ")) == length - 1)
-        level = _merged(rows, at_least, (length,), _filter(level))
-        found = found.union(level)
-    return found
+    short = _merged(rows, at_least, (1, 2))
+    pairs = short.where(F.contains("phrase", F.lit(" ")))
+    return short.union(_merged(rows, at_least, (3,), _filter(pairs)))
 
 
 def weakest_cuts(phrases: DataFrame) -> DataFrame:
@@ -201,17 +205,17 @@ def weakest_cuts(phrases: DataFrame) -> DataFrame:
     return cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "cut", "l", "r")).alias("weakest"))
 
 
-def collocations(docs: DataFrame, longest: int = 3, at_least: int = 10, best: int = 2000, absorbed: int = 50) -> DataFrame:
+def collocations(docs: DataFrame, at_least: int = 10, best: int = 2000, absorbed: int = 50) -> DataFrame:
     """The ``best`` phrases of each language of ``docs (lang, text)``: ``(lang, rank, phrase, a, l, r, n, score)``.
 
-    A phrase of two or more words that occurs ``a`` times is cut in two where it holds
+    A phrase of two or three words that occurs ``a`` times is cut in two where it holds
     together least: its parts occur ``l`` and ``r`` times, and the score is a million times
     a * a / (l * r), rounded down. It is left out if a longer phrase around it occurs
     at least ``absorbed`` percent as often. Equal scores are ranked by ``a``, then by the bytes of the
     phrase. ``n`` is the number of words of the language. See ``frequent_phrases`` for
     what counts as a phrase; languages without frequent phrases have no rows.
     """
-    phrases = frequent_phrases(docs, longest, at_least)
+    phrases = frequent_phrases(docs, at_least)
     scored = weakest_cuts(phrases)
 
     within = "transform(sequence(1, size(words) - k + 1), i -> array_join(slice(words, i, k), ' '))"

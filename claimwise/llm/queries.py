@@ -80,4 +80,4 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
-    return phrases.collocations(documents(spark, data_dir), longest=3, at_least=10, best=2000)
+    return phrases.collocations(documents(spark, data_dir), at_least=10, best=2000)

@@ -6,8 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from claimwise.llm import phrases
-from claimwise.llm.hat_trie import HatTrie
+from claimwise.llm.hat_trie import HatTrie, distinct_windows, words_of
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -46,10 +48,13 @@ def test_equals_count_in_memory(spark, monkeypatch):
     rows = [("en", t) for t in texts(3, 300)] + [(None, t) for t in texts(4, 80)] + [("fr", None), ("fr", ""), ("xx", "?")]
     rows += [("en", "new York City " * 5000)]
     docs = spark.createDataFrame([(lang, t, "n", 1) for lang, t in rows], "lang string, text string, phrase string, n int")
-    for longest, held in ((3, 1_000_000), (4, 50)):
-        monkeypatch.setattr(phrases, "HELD", held)
-        got = phrases.collocations(docs.repartition(3), longest, best=40)
-        assert sorted(map(tuple, got.collect())) == counted_in_memory(rows, longest, 10, 40)
+    want = counted_in_memory(rows, 3, 10, 40)
+    assert sorted(map(tuple, phrases.collocations(docs.repartition(3), best=40).collect())) == want
+    limits = {"HELD": 50, "PORTION": 100, "TOGETHER": 7}
+    small = lambda *args: [setattr(phrases, *limit) for limit in limits.items()] and counted(*args)
+    counted = phrases._count
+    monkeypatch.setattr(phrases, "_count", small)
+    assert sorted(map(tuple, phrases.collocations(docs.repartition(3), best=40).collect())) == want
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
@@ -61,13 +66,17 @@ def test_counts_near_64_bits_stay_exact(spark):
 
 
 def test_trie_returns_what_it_was_given():
-    rng, trie, want, got = random.Random(5), HatTrie(burst=8), Counter(), Counter()
-    for _ in range(5000):
-        sequence = tuple(rng.randint(0, 6) for _ in range(rng.choice([1, 2, 2, 3, 4])))
-        trie.add(sequence, 2)
-        want[sequence] += 2
+    rng, trie, want, got = np.random.default_rng(5), HatTrie(burst=8), Counter(), Counter()
+    for _ in range(300):
+        numbers, length = rng.integers(1, 9, 40), int(rng.integers(1, 4))
+        trie.add(*distinct_windows(numbers, np.arange(41 - length), length))
+        want.update((*numbers[i : i + length].tolist(), 0, 0)[:3] for i in range(41 - length))
         if trie.size > 200:
-            got.update(trie.take(100))
+            got.update(read(trie.take(100)))
             assert trie.size <= 100
-    got.update(trie.take())
+    got.update(read(trie.take()))
     assert got == want and trie.size == 0
+
+
+def read(taken):
+    return dict(zip(zip(*(column.tolist() for column in words_of(taken[0]))), taken[1].tolist()))
