@@ -17,7 +17,7 @@ import hashlib
 import uuid
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,31 +56,35 @@ class _Files:
             self.out = None
 
 
-def _write(batches: Iterator[pd.DataFrame], folder: str, date: str) -> Iterator[pd.DataFrame]:
+def _listed(files: _Files) -> pa.RecordBatch:
+    """Rows of the manifest for the files of a range."""
+    names, records, sizes = zip(*files.done)
+    return pa.RecordBatch.from_arrays([pa.array(names), pa.array(records), pa.array(sizes)], ["file", "records", "bytes"])
+
+
+def _write(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Iterator[pa.RecordBatch]:
     """Write sorted rows; references to a page's payload come right before the page."""
     files, page, refers = None, None, {}
-    rows = (r for batch in batches for r in batch.astype(object).where(batch.notna(), None).itertuples(index=False))
-    for row in rows:
-        if files is None or row.shard != files.shard:
+    for row in (scalars.as_py() for batch in batches for scalars in batch.to_struct_array()):
+        page_id = row["page_id"]
+        if files is None or row["shard"] != files.shard:
             if files:
                 files.close()
-                yield pd.DataFrame(files.done, columns=["file", "records", "bytes"])
-            files, page = _Files(folder, row.shard), None
-        if page != (row.page_id,):
-            page, refers = (row.page_id,), {}
-        if row.digest is not None:
-            refers[row.digest] = (row.refers_to,)
+                yield _listed(files)
+            files, page = _Files(folder, row["shard"]), None
+        if page != (page_id,):
+            page, refers = (page_id,), {}
+        if row["digest"] is not None:
+            refers[row["digest"]] = (row["refers_to"],)
             continue
-        payload = (row.html or "").encode("utf-8", "surrogatepass")
+        payload = (row["html"] or "").encode("utf-8", "surrogatepass")
         digest = hashlib.sha1(payload).hexdigest()
-        page_id = None if row.page_id is None else int(row.page_id)
-        of = refers.get(digest)
-        files.add(encode(page_id, row.url, payload, digest, of and tuple(x and int(x) for x in of), date))
+        files.add(encode(page_id, row["url"], payload, digest, refers.get(digest), date))
         if len(payload) >= SHORT:  # rows that repeat this page refer to it
             refers.setdefault(digest, (page_id,))
     if files:
         files.close()
-        yield pd.DataFrame(files.done, columns=["file", "records", "bytes"])
+        yield _listed(files)
 
 
 def write_archives(pages: DataFrame, date: str = "2024-01-01T00:00:00Z") -> tuple[str, DataFrame]:
@@ -102,23 +106,24 @@ def write_archives(pages: DataFrame, date: str = "2024-01-01T00:00:00Z") -> tupl
     refers = long.join(copies, "digest").where("not (page_id <=> refers_to)").select("page_id", "digest", "refers_to")
     rows = pages.select("page_id", "url", "html").unionByName(refers.distinct(), allowMissingColumns=True)
     rows = rows.withColumn("shard", F.greatest(shard, F.lit(0)))
-    dealt = rows.repartition(parts, "shard").sortWithinPartitions("shard", "page_id", F.col("digest").isNull(), "url", "html")
+    dealt = rows.repartitionById(parts, "shard").sortWithinPartitions("shard", "page_id", F.col("digest").isNull(), "url", "html")
     folder = new_run_dir(spark, "archives")
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path)
     write = lambda batches: _write(batches, folder, date)
-    return folder, stored(dealt.mapInPandas(write, "file string, records bigint, bytes bigint"), "manifest")
+    return folder, stored(dealt.mapInArrow(write, "file string, records bigint, bytes bigint"), "manifest")
 
 
 def read_archives(folder: str, manifest: DataFrame) -> DataFrame:
     """One row per record of the listed files: ids, type, and size and digest of the full payload."""
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = pa.schema(dict(zip(Record._fields, [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()])))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
-        for name in (f for batch in batches for f in batch["file"]):
+        for name in (f for batch in batches for f in batch.column("file").to_pylist()):
             with store.open_input_stream(f"{path}/{name}", compression=None) as stream:
-                records = pd.DataFrame(decode(stream), columns=Record._fields)
-                yield records.astype({"page_id": "Int64", "refers_to": "Int64"})
+                yield pa.RecordBatch.from_pylist([record._asdict() for record in decode(stream)], schema)
 
-    schema = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
-    return manifest.select("file").repartition(max(1, manifest.count())).mapInPandas(read, schema)
+    types = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
+    return manifest.select("file").repartition(max(1, manifest.count())).mapInArrow(read, types)

@@ -33,3 +33,15 @@ def test_round_trip(spark, monkeypatch):
 def test_empty_table(spark):
     folder, manifest = warc.write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"))
     assert manifest.count() == 0 and warc.read_archives(folder, manifest).count() == 0
+
+
+def test_ids_stay_exact(spark):
+    long, other = "<p>x</p>" * 200, "<p>y</p>" * 200
+    big = 2**53
+    pages = [(big + 1, long), (big + 3, long), (big + 5, long), (None, long), (0, other), (-1, other), (None, other)]
+    docs = spark.createDataFrame([(i, "u", html) for i, html in pages], "page_id bigint, url string, html string")
+    got = {(r.page_id, r.payload_digest): r.refers_to for r in warc.read_archives(*warc.write_archives(docs.coalesce(1))).collect()}
+    sha1 = lambda html: hashlib.sha1(html.encode()).hexdigest()
+    assert got == {(i, sha1(long)): None if i == big + 5 else big + 5 for i in (big + 1, big + 3, big + 5, None)} | {
+        (i, sha1(other)): 0 if i != 0 else None for i in (0, -1, None)
+    }
