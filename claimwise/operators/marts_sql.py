@@ -7,6 +7,7 @@ Written independently of the DataFrame code; tests run both and compare.
 from __future__ import annotations
 
 from .staging_sql import with_ctes
+from .weekly import DEFINITIONS, WOW_LABELS
 
 
 def _top(name: str, key: str, value: str, where: str = "TRUE", alias: str | None = None) -> str:
@@ -133,6 +134,7 @@ wow AS (
     CAST((payer_allowed_amt - lag(payer_allowed_amt) OVER w) / 1000 AS DOUBLE) AS wow_payer_allowed_amt_k,
     CAST((observed_paid_amt - lag(observed_paid_amt) OVER w) / 1000 AS DOUBLE) AS wow_observed_paid_amt_k,
     CAST((recoupment_amt - lag(recoupment_amt) OVER w) / 1000 AS DOUBLE) AS wow_recoupment_amt_k,
+    CAST((at_risk_amt - lag(at_risk_amt) OVER w) / 1000 AS DOUBLE) AS wow_at_risk_amt_k,
     (denial_rate - lag(denial_rate) OVER w) * 100 AS wow_denial_rate_pp,
     (n_claims - lag(n_claims) OVER w)::BIGINT AS wow_n_claims
   FROM cw WINDOW w AS (ORDER BY week_start)
@@ -172,8 +174,8 @@ overview AS (
     a.denial_rate, CAST(a.payer_allowed_amt AS DOUBLE) AS payer_allowed_amt,
     CAST(a.observed_paid_amt AS DOUBLE) AS observed_paid_amt, CAST(a.recoupment_amt AS DOUBLE) AS recoupment_amt,
     w.wow_n_claims, w.wow_yield_gap_amt_k, w.wow_denied_proxy_amt_k, w.wow_payer_allowed_amt_k,
-    w.wow_observed_paid_amt_k, w.wow_recoupment_amt_k, w.wow_denial_rate_pp,
-    b.is_partial_week_present, b.partial_week_start, b.partial_week_n_claims,
+    w.wow_observed_paid_amt_k, w.wow_recoupment_amt_k, w.wow_at_risk_amt_k, w.wow_denial_rate_pp,
+    CAST(a.at_risk_amt AS DOUBLE) AS at_risk_amt, b.*,
     m.mix_stability_flag, m.mix_stability_reason
   FROM anchor a JOIN wow w USING (week_start) CROSS JOIN banner b CROSS JOIN mix m
 ),
@@ -278,11 +280,17 @@ MIX_STABILITY_SQL = with_marts("SELECT * FROM mix")
 
 PARTIAL_WEEK_BANNER_SQL = with_marts("SELECT * FROM banner")
 
+
+def _label(delta: str, name: str, decimals: int, unit: str) -> str:
+    size = f"format('{{:,.{decimals}f}}{unit}', abs({delta})::DOUBLE)"
+    return f"CASE WHEN {delta} > 0 THEN '▲ ' || {size} WHEN {delta} < 0 THEN '▼ ' || {size} WHEN {delta} = 0 THEN '—' END AS {name}"
+
+
 EXEC_OVERVIEW_SQL = with_marts(
-    """SELECT as_of_date, week_start, prior_complete_week_start, n_claims, payer_yield_gap_amt,
-  denied_potential_allowed_proxy_amt, denial_rate, payer_allowed_amt, observed_paid_amt, recoupment_amt,
-  wow_n_claims, wow_yield_gap_amt_k, wow_denial_rate_pp, is_partial_week_present, partial_week_start,
-  partial_week_n_claims, mix_stability_flag, mix_stability_reason FROM overview"""
+    "SELECT *, "
+    + ", ".join(_label(delta, name, *form) for name, (delta, *form) in WOW_LABELS.items())
+    + "".join(f", '{text}' AS {name}" for name, text in DEFINITIONS.items())
+    + " FROM overview"
 )
 
 KPI_STRIP_SQL = with_marts(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..config import ClaimsConfig
 from ..functions.columns import clamp_at_zero
 from ..session import with_row
-from .weekly import mature_lines, maturity_cutoff
+from .weekly import WOW_LABELS, mature_lines, maturity_cutoff
 
 TOLERANCE = 1e-6
 
@@ -154,7 +154,7 @@ def claim_reconciliation(workqueue: DataFrame, fact: DataFrame, modulus: int = 1
 
 
 def overview_checks(overview: DataFrame, complete: DataFrame) -> DataFrame:
-    """Checks on the executive overview row: count, anchor, KPIs, deltas, rate delta, mix flag."""
+    """Checks on the executive overview row: count, anchor, KPIs, deltas, rate delta, arrow labels, mix flag."""
     latest = complete.agg(F.max("latest_complete_week_start").alias("_latest"))
     cw = complete.filter("is_complete_week")
     w = Window.orderBy("week_start")
@@ -183,6 +183,11 @@ def overview_checks(overview: DataFrame, complete: DataFrame) -> DataFrame:
     deltas_present = (
         F.col("wow_n_claims").isNotNull() & F.col("wow_yield_gap_amt_k").isNotNull() & F.col("wow_denial_rate_pp").isNotNull()
     )
+    arrow_wrong = F.lit(False)
+    for label, (delta, _, _) in WOW_LABELS.items():
+        d, text = F.col(delta), F.col(label)
+        right = F.when(d > 0, text.startswith("▲")).when(d < 0, text.startswith("▼")).when(d == 0, text == "—").otherwise(text.isNull())
+        arrow_wrong = arrow_wrong | ~F.coalesce(right, F.lit(False))
     deltas_absent = F.col("wow_n_claims").isNull() & F.col("wow_yield_gap_amt_k").isNull() & F.col("wow_denial_rate_pp").isNull()
     agg = ov.agg(
         F.count(F.lit(1)).alias("_n"),
@@ -190,11 +195,12 @@ def overview_checks(overview: DataFrame, complete: DataFrame) -> DataFrame:
         F.count_if(kpi_null).alias("kpis_present"),
         F.count_if(~F.when(has_prior, deltas_present).otherwise(deltas_absent)).alias("deltas_iff_prior"),
         F.count_if(F.coalesce(F.abs(F.col("wow_denial_rate_pp") - F.col("_rate_pp")) > 0.01, F.lit(False))).alias("wow_rate"),
+        F.count_if(arrow_wrong).alias("arrow_signs"),
         F.count_if(~F.coalesce(F.col("mix_stability_flag").isin("OK", "CHECK SEGMENTS"), F.lit(False))).alias(
             "mix_flag_valid"
         ),
     ).withColumn("one_row", (F.col("_n") != 1).cast("long"))
-    names = ["one_row", "anchor", "kpis_present", "deltas_iff_prior", "wow_rate", "mix_flag_valid"]
+    names = ["one_row", "anchor", "kpis_present", "deltas_iff_prior", "wow_rate", "arrow_signs", "mix_flag_valid"]
     return agg.select(
         F.inline(
             F.array(

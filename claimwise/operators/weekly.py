@@ -217,6 +217,7 @@ WOW_MONEY = [
     ("payer_allowed_amt", "wow_payer_allowed_amt_k"),
     ("observed_paid_amt", "wow_observed_paid_amt_k"),
     ("recoupment_amt", "wow_recoupment_amt_k"),
+    ("at_risk_amt", "wow_at_risk_amt_k"),
 ]
 WOW_COLUMNS = [
     "week_start",
@@ -308,6 +309,25 @@ def partial_week_banner(complete: DataFrame) -> DataFrame:
     )
 
 
+# Label of each delta on the overview: (delta column, decimals, unit).
+WOW_LABELS = {
+    "yield_gap_wow_label": ("wow_yield_gap_amt_k", 1, "K"),
+    "denied_proxy_wow_label": ("wow_denied_proxy_amt_k", 1, "K"),
+    "payer_allowed_wow_label": ("wow_payer_allowed_amt_k", 1, "K"),
+    "observed_paid_wow_label": ("wow_observed_paid_amt_k", 1, "K"),
+    "at_risk_wow_label": ("wow_at_risk_amt_k", 1, "K"),
+    "denial_rate_wow_label": ("wow_denial_rate_pp", 2, "pp"),
+    "n_claims_wow_label": ("wow_n_claims", 0, ""),
+}
+
+DEFINITIONS = {
+    "yield_gap_definition_text": "Yield gap: what payers allowed minus what they paid, never below zero.",
+    "denied_proxy_definition_text": "Denied proxy: estimated allowed value of denied lines that carry no money, "
+    "from typical prices of the same procedure.",
+    "at_risk_definition_text": "At risk: yield gap plus denied proxy.",
+    "denial_rate_definition_text": "Denial rate: denied lines as a share of lines that were either allowed or denied.",
+}
+
 OVERVIEW_COLUMNS = [
     "as_of_date",
     "week_start",
@@ -315,54 +335,50 @@ OVERVIEW_COLUMNS = [
     "n_claims",
     "payer_yield_gap_amt",
     "denied_potential_allowed_proxy_amt",
+    "at_risk_amt",
     "denial_rate",
     "payer_allowed_amt",
     "observed_paid_amt",
     "recoupment_amt",
     "wow_n_claims",
     "wow_yield_gap_amt_k",
+    "wow_denied_proxy_amt_k",
+    "wow_payer_allowed_amt_k",
+    "wow_observed_paid_amt_k",
+    "wow_recoupment_amt_k",
+    "wow_at_risk_amt_k",
     "wow_denial_rate_pp",
+    *WOW_LABELS,
     "is_partial_week_present",
     "partial_week_start",
     "partial_week_n_claims",
+    "partial_week_allowed_amt",
+    "partial_week_at_risk_amt",
     "mix_stability_flag",
     "mix_stability_reason",
+    *DEFINITIONS,
 ]
 
 
 def exec_overview(complete: DataFrame, as_of: dt.date, cfg: ClaimsConfig = ClaimsConfig()) -> DataFrame:
-    """One row for the latest complete week (none without one): KPIs, deltas, banner, mix flag."""
+    """One row for the latest complete week (none without one): KPIs, deltas with labels, banner, mix flag, definitions."""
     deltas = wow_deltas(complete)
     latest = deltas.filter(F.col("week_start") == F.col("latest_complete_week_start"))
     out = (
         latest.transform(with_row, partial_week_banner(complete))
         .transform(with_row, mix_stability(complete, cfg).drop("anchor_week_start"))
-        .withColumn("as_of_date", F.lit(as_of))
+        .withColumns({"as_of_date": F.lit(as_of)} | {name: F.lit(text) for name, text in DEFINITIONS.items()})
     )
     return with_wow_labels(out)
 
 
-def _arrow(delta: Column, magnitude: Column) -> Column:
-    return (
-        F.when(delta.isNull(), F.lit(None).cast("string"))
-        .when(delta > 0, F.concat(F.lit("▲ "), magnitude))
-        .when(delta < 0, F.concat(F.lit("▼ "), magnitude))
-        .otherwise(F.lit("—"))
-    )
-
-
 def with_wow_labels(overview: DataFrame) -> DataFrame:
-    """Arrow labels for each delta: '▲'/'▼' with the magnitude, '—' for zero, NULL without a prior."""
+    """Arrow labels of the deltas: '▲' or '▼' with the magnitude, '—' for zero, NULL without a prior week."""
     labels = {}
-    for _, name in WOW_MONEY:
-        d = F.col(name)
-        labels[name.replace("wow_", "wow_label_").replace("_k", "")] = _arrow(
-            d, F.concat(F.format_number(F.abs(d), 1), F.lit("K"))
-        )
-    labels["wow_label_denial_rate"] = _arrow(
-        F.col("wow_denial_rate_pp"), F.concat(F.format_number(F.abs(F.col("wow_denial_rate_pp")), 2), F.lit("pp"))
-    )
-    labels["wow_label_n_claims"] = _arrow(F.col("wow_n_claims"), F.abs(F.col("wow_n_claims")).cast("string"))
+    for name, (delta, decimals, unit) in WOW_LABELS.items():
+        d = F.col(delta)
+        size = F.concat(F.format_number(F.abs(d), decimals), F.lit(unit))
+        labels[name] = F.when(d > 0, F.concat(F.lit("▲ "), size)).when(d < 0, F.concat(F.lit("▼ "), size)).when(d == 0, "—")
     return overview.withColumns(labels)
 
 

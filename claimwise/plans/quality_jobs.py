@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality as qc
+from ..operators.lines import LINE_KEY
 from ..sources.sinks import write_table
 from .context import ClaimsRun, claims_run
 from .staging_jobs import duplicate_line_keys
 
 
 def cob_leakage_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qc.cob_leakage_check(claims_run(spark, data_dir).enriched)
+    return qc.cob_leakage_check(claims_run(spark, data_dir).fact)
 
 
 def maturity_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +56,14 @@ def weekly_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_receipt_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = claims_run(spark, data_dir)
-    return qc.data_receipt(run.lines, run.workqueue, run.complete, run.overview, duplicate_line_keys(run.lines))
+    return qc.data_receipt(run.fact, run.workqueue, run.complete, run.overview, duplicate_line_keys(run.fact.select(*LINE_KEY)))
 
 
 def quality_results(run: ClaimsRun) -> DataFrame:
     """All checks of a run as ``(check, violations, passed)``."""
     return qc.quality_suite(
         [
-            qc.cob_leakage_check(run.enriched),
+            qc.cob_leakage_check(run.fact),
             qc.overview_checks(run.overview, run.complete),
             qc.trend_series_check(run.weekly, run.complete, run.cfg),
         ],

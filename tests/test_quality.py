@@ -37,7 +37,7 @@ def test_quality_matches_sql(spark, sf, job, sql):
 def test_suite_passes_on_clean_run(spark, sf):
     out = qj.claims_quality_suite_job(spark, sf)
     assert out.filter(~F.col("passed")).count() == 0
-    assert out.count() == 18
+    assert out.count() == 19
 
 
 def test_reconciliations_empty_on_clean_run(spark, sf):
@@ -45,6 +45,24 @@ def test_reconciliations_empty_on_clean_run(spark, sf):
     assert qj.weekly_reconciliation_job(spark, sf).count() == 0
 
 
+def test_overview_check_catches_wrong_arrow(spark, sf):
+    from claimwise.plans.context import claims_run
+
+    run = claims_run(spark, sf)
+    flipped = F.translate("at_risk_wow_label", "▲▼", "▼▲")
+    for label, violations in ((F.col("at_risk_wow_label"), 0), (flipped, 1), (F.lit("—"), 1), (F.lit(None).cast("string"), 1)):
+        checks = qc.overview_checks(run.overview.withColumn("at_risk_wow_label", label), run.complete)
+        assert {r["check"]: r["violations"] for r in checks.collect()} == {
+            "one_row": 0,
+            "anchor": 0,
+            "kpis_present": 0,
+            "deltas_iff_prior": 0,
+            "wow_rate": 0,
+            "arrow_signs": violations,
+            "mix_flag_valid": 0,
+        }
+
+
 def test_identity_check_catches_broken_gap(spark, sf):
     from claimwise.plans.context import claims_run
 
