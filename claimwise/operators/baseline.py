@@ -8,7 +8,9 @@ median over all codes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import ClaimsConfig
@@ -65,6 +67,29 @@ def baseline_from_stats(stats: DataFrame) -> DataFrame:
     )
 
 
+def price_counts(lines: DataFrame) -> DataFrame:
+    """How many priced lines each procedure code has at each amount. Counts of several deliveries add up."""
+    return priced_lines(lines).groupBy("hcpcs_cd", "payer_allowed_line").agg(F.count(F.lit(1)).alias("n"))
+
+
+def add_price_counts(*counts: DataFrame) -> DataFrame:
+    return reduce(DataFrame.unionByName, counts).groupBy("hcpcs_cd", "payer_allowed_line").agg(F.sum("n").alias("n"))
+
+
+def baseline_from_counts(counts: DataFrame, cfg: ClaimsConfig = ClaimsConfig()) -> DataFrame:
+    """The procedure baseline from ``price_counts``: the amount that the middle line of each code has."""
+    by_amount = Window.partitionBy("hcpcs_cd").orderBy("payer_allowed_line")
+    sums = counts.withColumns(
+        {"_upto": F.sum("n").over(by_amount), "_all": F.sum("n").over(Window.partitionBy("hcpcs_cd"))}
+    )
+    median = F.min(F.when(F.col("_upto") * 2 >= F.col("_all"), F.col("payer_allowed_line")))
+    return (
+        sums.groupBy("hcpcs_cd")
+        .agg(median.cast(MONEY).alias("median_payer_allowed"), F.sum("n").alias("n_lines"))
+        .withColumn("is_supported", F.col("n_lines") >= cfg.min_code_support)
+    )
+
+
 def approx_procedure_baseline(
     lines: DataFrame, accuracy: int = 10_000
 ) -> DataFrame:

@@ -74,12 +74,14 @@ def line_fact(
     baseline: DataFrame,
     cfg: ClaimsConfig = ClaimsConfig(),
     baseline_rows: int | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Line fact from enriched lines, the code dimension and a (frozen) procedure baseline.
 
     The proxy is attached in place, so a repeated line gets one proxy per
     copy and is never multiplied by a join. Both lookups are broadcast when
-    their size is proven small; no shuffle of the lines is needed.
+    their size is proven small; no shuffle of the lines is needed. Columns
+    named in ``keep`` are passed on.
     """
     with_proxy = attach_proxy(enriched, baseline, cfg, baseline_rows)
     with_dim = join_dimension(
@@ -99,7 +101,7 @@ def line_fact(
             "yield_gap_line": gap,
         }
     ).withColumn("at_risk_line", (F.col("yield_gap_line") + F.col("denied_expected_allowed_line")).cast(MONEY)).select(
-        *FACT_COLUMNS
+        *FACT_COLUMNS, *keep
     )
 
 
