@@ -42,12 +42,15 @@ def _dec(x: float) -> Column:
     return F.lit(Decimal(str(x))).cast(WEIGHT)
 
 
-def denial_candidates(workqueue: DataFrame) -> DataFrame:
-    """Claims with any denial signal. Any non-NULL group counts, including 'Allowed'."""
+def denial_candidates(workqueue: DataFrame, denied_only: bool = False) -> DataFrame:
+    """Claims with any denial signal. Any non-NULL group counts; with ``denied_only``, 'Allowed' alone does not."""
+    group = F.col("top_denial_group").isNotNull()
+    if denied_only:
+        group = group & (F.col("top_denial_group") != "Allowed")
     return workqueue.filter(
         F.coalesce(F.col("p_denial") > 0, F.lit(False))
         | F.col("top_denial_prcsg").isNotNull()
-        | F.col("top_denial_group").isNotNull()
+        | group
         | F.coalesce(F.col("denied_potential_allowed_proxy_amt") > 0, F.lit(False))
     )
 
@@ -92,14 +95,20 @@ def time_weight(aging: Column) -> Column:
     )
 
 
-def scored_denials(workqueue: DataFrame, anchor: dt.date, cfg: ClaimsConfig = ClaimsConfig()) -> DataFrame:
+def scored_denials(
+    workqueue: DataFrame, anchor: dt.date, cfg: ClaimsConfig = ClaimsConfig(), denied_only: bool = False
+) -> DataFrame:
     """Denied claims of the lookback window, classified and scored for all denial reports.
 
     ``workqueue`` must be built with as-of equal to ``anchor``, so ages and
     service dates agree.
     """
-    window = lookback_window(denial_candidates(workqueue), cfg.lookback_days)
-    scored = classify_denials(window).withColumns(
+    return score_candidates(lookback_window(denial_candidates(workqueue, denied_only), cfg.lookback_days), anchor)
+
+
+def score_candidates(candidates: DataFrame, anchor: dt.date) -> DataFrame:
+    """Reason, bucket, weights and scores of denied claims of any age."""
+    scored = classify_denials(candidates).withColumns(
         {
             "denial_reason": F.coalesce("top_denial_group", "top_denial_prcsg", F.lit("UNSPECIFIED")),
             "denied_amount": F.coalesce(F.col("denied_potential_allowed_proxy_amt"), F.lit(0).cast(MONEY)),
@@ -400,10 +409,14 @@ def prevention_levers(summary: DataFrame) -> DataFrame:
 AGING_BANDS = [("<=30", 1, None, 30), ("31-60", 2, 31, 60), ("61-90", 3, 61, 90), (">90", 4, 91, None)]
 
 
+def aging_band(age: Column) -> Column:
+    return F.when(age <= 30, "<=30").when(age <= 60, "31-60").when(age <= 90, "61-90").otherwise(">90")
+
+
 def aging_bands(current: DataFrame) -> DataFrame:
     """Current-week denials by age band; both end bands are open, so no age is dropped."""
     age = F.col("aging_days")
-    band = F.when(age <= 30, "<=30").when(age <= 60, "31-60").when(age <= 90, "61-90").otherwise(">90")
+    band = aging_band(age)
     order = F.when(age <= 30, 1).when(age <= 60, 2).when(age <= 90, 3).otherwise(4)
     agg = current.groupBy(band.alias("aging_band"), order.alias("band_order")).agg(
         F.count(F.lit(1)).alias("n_claims"),

@@ -173,7 +173,7 @@ def weekly_top_drivers(
     return out.select("week_start", *[F.coalesce(F.col(c), F.lit("N/A")).alias(c) for c in cols])
 
 
-def _lower_median_of(arr: Column) -> Column:
+def lower_median_of(arr: Column) -> Column:
     """Lower median of an array: sorted element at position ceil(n/2); NULL when empty."""
     s = F.sort_array(arr)
     return F.when(F.size(s) > 0, F.element_at(s, F.ceil(F.size(s) / 2).cast("int")))
@@ -187,7 +187,7 @@ def weekly_kpis_complete(weekly: DataFrame, cfg: ClaimsConfig = ClaimsConfig())
     """
     day = F.unix_date("week_start")
     w = Window.orderBy(day).rangeBetween(-cfg.trailing_days, -1)
-    med = _lower_median_of(F.collect_list("n_claims").over(w))
+    med = lower_median_of(F.collect_list("n_claims").over(w))
     # Exact decimal comparison, so a week at exactly the ratio counts as complete.
     ratio = F.lit(Decimal(str(cfg.completeness_ratio)))
     flagged = weekly.withColumn("_med", med).withColumns(
@@ -267,8 +267,8 @@ def mix_stability(complete: DataFrame, cfg: ClaimsConfig = ClaimsConfig()) -> Da
         )
         .agg(
             F.count(F.lit(1)).alias("_n_base"),
-            _lower_median_of(F.collect_list("allowed_per_claim")).alias("_m_apc"),
-            _lower_median_of(F.collect_list("n_claims")).alias("_m_n"),
+            lower_median_of(F.collect_list("allowed_per_claim")).alias("_m_apc"),
+            lower_median_of(F.collect_list("n_claims")).alias("_m_n"),
         )
     )
     apc_chg = F.try_divide(F.col("_a_apc") - F.col("_m_apc"), F.col("_m_apc"))
