@@ -174,7 +174,7 @@ CATEGORY_KPIS = {
     "TIMELY_FILING": "Late-filing denial dollars",
     "DUPLICATE": "Duplicate rejection count",
     "CONTRACTUAL": "Underpayment dollars",
-    "OTHER_ACTION": "Unclassified denial share",
+    "OTHER_ACTION": "Denials still without a named cause",
 }
 
 

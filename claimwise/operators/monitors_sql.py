@@ -88,3 +88,27 @@ FROM (
   FROM cand JOIN oc_latest o ON o.claim_id = cand.clm_id WHERE length(o.resolution_status) > 0)
 GROUP BY 1, 2, 3"""
 )
+
+PRESUBMIT_EDITS_SQL = with_marts(
+    """SELECT e.*, w.p_denial, w.at_risk_amt::DOUBLE AS at_risk_amt FROM (
+  SELECT desynpuf_id, clm_id, edit, COUNT(*) AS n_records FROM (
+    SELECT desynpuf_id, clm_id, unnest(list_filter([
+      CASE WHEN NOT regexp_full_match(desynpuf_id, '[0-9A-F]{16}') THEN 'MEMBER_ID' END,
+      CASE WHEN svc_dt IS NULL THEN 'SERVICE_DATE' END,
+      CASE WHEN """
+    + " OR ".join(
+        f"(hcpcs_cd_{n} IS NULL AND greatest(line_nch_pmt_amt_{n}, line_bene_ptb_ddctbl_amt_{n}, line_bene_prmry_pyr_pd_amt_{n}, "
+        f"line_coinsrnc_amt_{n}, line_alowd_chrg_amt_{n}) > 0)"
+        for n in range(1, 14)
+    )
+    + """ THEN 'PROCEDURE_CODE' END,
+      CASE WHEN NOT EXISTS (SELECT 1 FROM beneficiary_summary b WHERE b.desynpuf_id = r.desynpuf_id) THEN 'NO_MEMBER' END,
+      CASE WHEN EXISTS (SELECT 1 FROM beneficiary_summary b WHERE b.desynpuf_id = r.desynpuf_id
+        AND b.bene_file_year = year(r.svc_dt) AND b.bene_smi_cvrage_tot_mons = 0) THEN 'NO_PART_B' END,
+      CASE WHEN EXISTS (SELECT 1 FROM beneficiary_summary b WHERE b.desynpuf_id = r.desynpuf_id
+        AND CAST(TRY_STRPTIME(CAST(NULLIF(b.bene_death_dt, 0) AS VARCHAR), '%Y%m%d') AS DATE) < r.svc_dt) THEN 'AFTER_DEATH' END],
+      lambda x: x IS NOT NULL)) AS edit
+    FROM raw_dated r)
+  GROUP BY 1, 2, 3) e
+LEFT JOIN workqueue w USING (desynpuf_id, clm_id)"""
+)

@@ -25,6 +25,7 @@ from ..operators import lines as ln
 from ..operators import pareto as pa
 from ..operators import weekly as wk
 from ..session import cut_lineage, files_state, new_run_dir, spread_scan
+from ..sources.catalogue import Catalogue
 from ..sources.readers import OUTCOME_TEXT_SCHEMA, ClaimsInputs
 from ..sources.sinks import write_table
 
@@ -185,3 +186,35 @@ def claims_run(
     if refresh or known is None or known[0] != state:
         known = _RUNS[key] = (state, ClaimsRun(spark, data_dir, as_of, cfg, fmt))
     return known[1]
+
+
+def _workqueue_source(run: ClaimsRun, as_of: dt.date | None) -> tuple:
+    """What a stored claim work queue depends on."""
+    paths = [run.inputs.path(t) for t in ("carrier_claims_a", "carrier_claims_b", "processing_codes")]
+    state = [files_state(run.spark, path) for path in paths]
+    return ("claim_workqueue", tuple(zip(paths, state)), as_of, run.cfg.min_code_support, run.cfg.prefix_length)
+
+
+def record_workqueue(run: ClaimsRun, as_of: dt.date | None = None) -> dict:
+    """Enter the run's claim work queue into the catalogue, where later sessions find it."""
+    source = _workqueue_source(run, as_of)
+    run.workqueue  # written on first use
+    path = f"{run.run_dir}/claim_workqueue"
+    return Catalogue(run.spark).record({"path": path, "as_of": run.as_of.isoformat()}, *source)
+
+
+def run_from_stored_workqueue(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date | None = None,
+    cfg: ClaimsConfig = ClaimsConfig(),
+    fmt: str = "parquet",
+) -> ClaimsRun:
+    """A run that starts from the claim work queue any session stored; built first if there is none or its inputs changed."""
+    run = ClaimsRun(spark, data_dir, as_of, cfg, fmt)
+    entry = Catalogue(spark).find(*_workqueue_source(run, as_of))
+    if entry is None:
+        entry = record_workqueue(claims_run(spark, data_dir, as_of, fmt, cfg), as_of)
+    run = ClaimsRun(spark, data_dir, dt.date.fromisoformat(entry["as_of"]), cfg, fmt)
+    run.workqueue = spark.read.parquet(entry["path"])
+    return run

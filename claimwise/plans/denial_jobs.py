@@ -7,14 +7,19 @@ CSV with a header into the run's folder.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import ClaimsConfig
 from ..operators import denials as dn
 from ..operators import outcomes as oc
 from ..operators import root_cause as rc
+from ..session import cut_lineage
 from ..sources.sinks import export_csv
-from .context import ClaimsRun, claims_run
+from .context import ClaimsRun, claims_run, run_from_stored_workqueue
 
 
 def _doubles(df: DataFrame, cols) -> DataFrame:
@@ -245,3 +250,67 @@ def denials_recovery_report_job(spark: SparkSession, data_dir: str) -> DataFrame
     export_csv(joined, f"{out}/queue_outcomes", ["rank"])
     export_csv(oc.opportunity_sizing(queue, joined), f"{out}/opportunity_sizing", ["denial_bucket"])
     return joined.select("rank", "clm_id", "denial_bucket", "denied_amount", "is_recovered")
+
+
+# ---- all reports -------------------------------------------------------------
+def _weekly_exports(run: ClaimsRun) -> list[tuple[str, str, DataFrame, list[str]]]:
+    """Every table of the four weekly reports: report, export, rows and their order."""
+    cfg = run.cfg
+    triage = dn.triage_workqueue(run.current, cfg.queue_size)
+    queue, joined, summary, metrics = _recovery(run)
+    patterns, buckets, top, tickets = _rci(run)
+    impact = oc.impact_summary(summary, dn.top_bucket_overlap(run.split), metrics, cfg.evidence_min_matches)
+    return [
+        ("triage", "triage_summary", dn.triage_summary(run.current, cfg.summary_limit), ["rank"]),
+        ("triage", "triage_workqueue", triage, ["rank"]),
+        ("triage", "bucket_week_deltas", dn.bucket_week_deltas(run.split), ["denial_bucket"]),
+        ("recovery", "recovery_summary", summary, ["rank"]),
+        ("recovery", "recovery_workqueue", queue, ["rank"]),
+        ("recovery", "aging_bands", dn.aging_bands(run.current), ["band_order"]),
+        ("recovery", "recovery_stability", dn.recovery_stability(run.split), ["current_rank", "denial_bucket"]),
+        ("recovery", "queue_outcomes", joined, ["rank"]),
+        ("recovery", "opportunity_sizing", oc.opportunity_sizing(queue, joined), ["denial_bucket"]),
+        ("recovery", "capacity_plan", oc.capacity_plan(queue, joined, metrics, cfg), []),
+        ("recovery", "impact_summary", impact, []),
+        ("prevention", "prevention_summary", dn.prevention_summary(run.current, cfg.summary_limit), ["rank"]),
+        ("rci", "root_cause_summary", buckets, ["rank"]),
+        ("rci", "top_patterns", top, ["bucket_rank", "pattern_rank"]),
+        ("rci", "ticket_pack", tickets, ["ticket_rank"]),
+        ("rci", "action_rollup", rc.action_rollup(top), ["category_rank"]),
+        ("rci", "owner_workload", rc.owner_workload(triage, patterns, tickets), ["owner"]),
+    ]
+
+
+def weekly_denial_reports(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date | None = None,
+    cfg: ClaimsConfig = ClaimsConfig(),
+    denied_only: bool = True,
+    export_dir: str | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """All four weekly denial reports in one run; one row per exported table.
+
+    The run starts from the stored claim work queue. ``cfg`` holds the sizes, windows and
+    the minute budget; with ``denied_only`` the group 'Allowed' alone does not make a claim a
+    denial. Tables are exported as CSV with a header below ``export_dir``, by default a folder of
+    this run. Without outcome records the recovery report has no resolutions; without any denied claim the run fails.
+    """
+    run = run_from_stored_workqueue(spark, data_dir, as_of, cfg, fmt)
+    run.scored = run.table("scored_denials", dn.scored_denials(run.workqueue, run.as_of, cfg, denied_only))
+    if run.scored.isEmpty():
+        raise ValueError("no denial candidates in the claim work queue")
+    rows = []
+    for report, name, table, order in _weekly_exports(run):
+        table = cut_lineage(table)
+        export_csv(table, f"{export_dir or run.run_dir + '/exports'}/{report}/{name}", order)
+        amount = next((c for c in ("denied_amount", "denied_amount_sum") if c in table.columns), None)
+        total = F.coalesce(F.sum(amount), F.lit(0.0)) if amount else F.lit(None)
+        sums = [F.count(F.lit(1)).alias("n_rows"), total.cast("double").alias("denied_amount_sum")]
+        rows.append(table.agg(*sums).select(F.lit(report).alias("report"), F.lit(name).alias("export"), "*"))
+    return reduce(DataFrame.unionByName, rows)
+
+
+def weekly_denial_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weekly_denial_reports(spark, data_dir)

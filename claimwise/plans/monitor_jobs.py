@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import baseline as bl
 from ..operators import denials as dn
+from ..operators import edits as ed
 from ..operators import lines as ln
 from ..operators import monitors as mo
 from ..operators import outcomes as oc
@@ -61,3 +62,12 @@ def active_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary per week is stored; all periods come from these alone."""
     run = claims_run(spark, data_dir)
     return sm.active_members(run.table("weekly_members", sm.weekly_members(run.fact, run.as_of, run.cfg)))
+
+
+def presubmit_edits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed edits of every claim; a summary per edit is stored beside them as ``presubmit_summary``."""
+    run = claims_run(spark, data_dir)
+    found = ed.presubmit_edits(run.wide, run.inputs.members(spark), run.workqueue, run.cfg)
+    edits = run.table("presubmit_edits", found)
+    run.table("presubmit_summary", ed.edit_summary(edits)).createOrReplaceTempView("presubmit_summary")
+    return edits

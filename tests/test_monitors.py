@@ -23,6 +23,7 @@ CASES = [
     (mj.denial_rate_shift_job, q.DENIAL_RATE_SHIFT_SQL),
     (mj.proxy_backtest_job, q.PROXY_BACKTEST_SQL),
     (mj.recovery_calibration_job, q.RECOVERY_CALIBRATION_SQL),
+    (mj.presubmit_edits_job, q.PRESUBMIT_EDITS_SQL),
 ]
 
 
@@ -36,6 +37,14 @@ def test_monitor_matches_sql(spark, sf, job, sql):
     assert_same_rows(job(spark, sf), duck(sf), sql)
 
 
+def test_edit_summary_adds_up(spark, sf):
+    edits = mj.presubmit_edits_job(spark, sf)
+    summary = {r["edit"]: r for r in spark.table("presubmit_summary").collect()}
+    assert sum(r["n_claims"] for r in summary.values()) == edits.count()
+    denied = edits.where("edit = 'NO_PART_B' and p_denial > 0").count()
+    assert summary["NO_PART_B"]["n_denied_claims"] == denied > 0
+
+
 def test_rate_and_mix_effects_add_up(spark, sf):
     from claimwise.plans.weekly_jobs import wow_deltas_job
 
