@@ -25,7 +25,7 @@ def benchmark_slices(items: DataFrame, least: int, coverage: float) -> Iterator[
     parts = 1 + total // SLICE
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
     for n in range(parts):
-        yield Benchmark(items.where(part == n).select("item_id", "text").toLocalIterator(), least, coverage)
+        yield Benchmark(items.where(part == n).select(F.col("item_id").cast("string"), "text").toLocalIterator(), least, coverage)
 
 
 def leaks(docs: DataFrame, items: DataFrame, least: int = 5, coverage: float = 0.8) -> DataFrame:
@@ -42,12 +42,13 @@ def leaks(docs: DataFrame, items: DataFrame, least: int = 5, coverage: float = 0
         def search(batches: Iterator[pd.DataFrame], benchmark=benchmark) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 hits = [(d, *hit) for d, t in zip(batch["doc_id"], batch["text"]) for hit in benchmark.find(t)]
-                out = pd.DataFrame(hits, columns=["doc_id", "item_id", "coverage", "tiles"])
-                yield out.astype({"doc_id": "Int64", "item_id": "Int64"})
+                yield pd.DataFrame(hits, columns=["doc_id", "item_id", "coverage", "tiles"])
 
-        part = docs.select("doc_id", "text").mapInPandas(
-            search, "doc_id bigint, item_id bigint, coverage double, tiles int"
+        # ids travel as text: pandas would turn integers beside nulls into floating point
+        part = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+            search, "doc_id string, item_id string, coverage double, tiles int"
         )
+        part = part.withColumns({c: F.col(c).cast("bigint") for c in ("doc_id", "item_id")})
         found = part if found is None else found.union(part)
     return found
 
@@ -63,7 +64,10 @@ def _clean(benchmark: Benchmark):
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, least: int = 5, coverage: float = 0.8) -> DataFrame:
-    """The documents that leak no benchmark item, with their columns as they were."""
+    """The documents that leak no benchmark item, with their columns as they were.
+
+    Null and empty texts leak nothing and stay; rows that repeat are judged alike.
+    """
     for benchmark in benchmark_slices(items, least, coverage):
         docs = docs.where(_clean(benchmark)("text"))
     return docs

@@ -9,6 +9,7 @@ a rerun keeps the same ones.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from ..session import join_dimension, with_row
 from .store import stored
 
+log = logging.getLogger("claimwise")
+
 ATTRIBUTES = ("source", "lang", "topic")
 
 #: Topic by the vocabulary of the text; the first that matches counts.
@@ -94,6 +97,8 @@ def rake(
         fitted = fitted.drop("off")
         if worst is None or worst < tolerance:
             break
+    else:
+        log.warning("targets not met after %d sweeps: the last factors were off by %.2g", max_sweeps, worst)
     fitted = fitted.select(*ATTRIBUTES, (F.col("w") / F.col("tokens")).alias("weight"))
     top = fitted.agg(F.max("weight").alias("top"))
     return with_row(fitted, top).select(*ATTRIBUTES, "weight", F.try_divide("weight", "top").alias("rate"))
@@ -126,7 +131,11 @@ def mixture(docs: DataFrame, **options) -> DataFrame:
 
 
 def sample_mixture(docs: DataFrame, **options) -> DataFrame:
-    """The sampled documents, with their columns as they were."""
-    wide = described(docs)
-    out = _with_rates(wide, rake(wide, **options)).where("__draw < __rate")
-    return out.select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The sampled documents, with their columns as they were, whatever they are called.
+
+    Rows that repeat an id and a text are kept or left out together; documents without words
+    (null texts included) are kept. Null sources and languages are values like any other.
+    """
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "doc_id", "source", "lang", "text")
+    wide = described(packed)
+    return _with_rates(wide, rake(wide, **options)).where("__draw < __rate").select("doc.*")

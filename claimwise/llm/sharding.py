@@ -123,5 +123,10 @@ def shard_table(docs: DataFrame, shards: int = 40) -> DataFrame:
 
 
 def with_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
-    """The documents with all their columns and a column ``shard``."""
-    return Placement(stored(measured(docs), "measured"), shards).assign(docs, group_of())
+    """The documents with all their columns, whatever they are called, and a column ``shard`` in place of any they had.
+
+    Rows with equal texts share a shard unless they are more than fit in one; null texts count as empty.
+    """
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "doc_id", "text")
+    placed = Placement(stored(measured(docs), "measured"), shards).assign(packed, group_of())
+    return placed.select(*[F.col("doc").getField(c).alias(c) for c in docs.columns if c.lower() != "shard"], "shard")

@@ -133,8 +133,7 @@ def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 end = max(end, r["end"])
             kept = b"".join([*kept, data[end:]])
             out.append((doc_id, len(data), len(data) - len(kept), spans, kept))
-        out = pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-        yield out.astype({"doc_id": "Int64"})
+        yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
@@ -184,5 +183,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
     ranges = repeated_ranges(texts.where(F.octet_length("text") >= length).select("key", "text"), length)
-    wanted = join_dimension(texts, ranges, "key").select("doc_id", "text", "ranges")
-    return wanted.mapInPandas(_remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    # ids travel as text: pandas would turn integers beside nulls into floating point
+    wanted = join_dimension(texts, ranges, "key").select(F.col("doc_id").cast("string"), "text", "ranges")
+    left = wanted.mapInPandas(_remove, "doc_id string, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    return left.withColumn("doc_id", F.col("doc_id").cast("bigint"))

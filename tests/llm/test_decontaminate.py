@@ -38,3 +38,11 @@ def test_pairs_and_kept_documents(spark, monkeypatch):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {50, None}
     assert decontaminate.leaks(docs, items.limit(0)).count() == 0
     assert decontaminate.leaks(docs.limit(0), items).count() == 0
+
+
+def test_ids_stay_exact_beside_nulls(spark):
+    big = 2**53 + 1
+    items = spark.createDataFrame([(big, " ".join(ITEM)), (None, " ".join(ITEM))], "item_id bigint, text string")
+    docs = spark.createDataFrame([(big + 2, " ".join(ITEM)), (None, " ".join(ITEM))], "doc_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.leaks(docs.coalesce(1), items).collect()}
+    assert found == {(d, i) for d in (big + 2, None) for i in (big, None)}

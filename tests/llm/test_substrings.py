@@ -38,3 +38,9 @@ def test_removed_bytes_equal_the_plain_version(spark, monkeypatch, together, sha
     got = {r.doc_id or 0: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in substrings.remove_repeats(docs, length).collect()}
     assert got == dict(enumerate(plain(texts, length)))
     assert substrings.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_ids_stay_exact_beside_nulls(spark):
+    rows = [(2**53 + 1, "a"), (2**53 + 3, "b"), (None, "c")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    assert {r.doc_id for r in substrings.remove_repeats(docs).collect()} == {i for i, _ in rows}
