@@ -94,3 +94,41 @@ def test_changed_file_restarts_the_stream(spark, sf, tmp_path):
     assert total() == before
     volume.withColumn("volume", F.col("volume") * 2).write.mode("overwrite").parquet(f"{tmp_path}/queue_volume.parquet")
     assert total() == 2 * before
+
+
+SINGLE_REPORTS = [
+    (denial_jobs.denials_triage_report_job, "triage", {"triage_summary", "triage_workqueue", "bucket_week_deltas"}),
+    (
+        denial_jobs.denials_prevention_report_job,
+        "prevention",
+        {"prevention_summary", "bucket_week_deltas", "stability", "prevention_scenarios", "prevention_levers"},
+    ),
+    (denial_jobs.denials_rci_report_job, "rci", {"root_cause_summary", "top_patterns", "ticket_pack"}),
+    (
+        denial_jobs.denials_recovery_report_job,
+        "recovery",
+        {"recovery_summary", "recovery_workqueue", "aging_bands", "recovery_stability", "queue_outcomes", "opportunity_sizing"},
+    ),
+]
+
+
+@pytest.mark.parametrize("job,report,exports", SINGLE_REPORTS, ids=[r[1] for r in SINGLE_REPORTS])
+def test_single_report_exports_its_tables(spark, sf, job, report, exports):
+    rows = job(spark, sf).collect()
+    folder = context.claims_run(spark, sf).export_dir(report)
+    assert set(os.listdir(folder)) == exports
+    tables = {name: spark.read.option("header", True).csv(f"{folder}/{name}") for name in exports}
+    assert all(table.count() > 0 for table in tables.values())
+    main = next(t for t in tables.values() if set(rows[0].asDict()) <= set(t.columns) and t.count() == len(rows))
+    key = rows[0].__fields__[0]
+    assert {r[key] for r in main.collect()} == {str(r[key]) for r in rows}
+
+
+def test_levers_and_pattern_mix_follow_the_summaries(spark, sf):
+    levers = denial_jobs.prevention_levers_job(spark, sf).collect()
+    top = denial_jobs.prevention_summary_job(spark, sf).where("rank <= 2").collect()
+    assert sorted((r["rank"], r["denial_bucket"]) for r in levers) == sorted((r["rank"], r["denial_bucket"]) for r in top)
+    assert all(value is not None for r in levers for value in r)
+    mix = denial_jobs.pattern_mix_job(spark, sf)
+    first = {r["denial_bucket"] for r in denial_jobs.root_cause_summary_job(spark, sf).where("rank <= 2").collect()}
+    assert {r["denial_bucket"] for r in mix.collect()} <= first
