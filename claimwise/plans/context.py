@@ -64,7 +64,8 @@ class ClaimsRun:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return ln.enrich_lines(self.lines)
+        """Enriched lines, stored once: medians and the fact both start from these and not from the wide records."""
+        return self.table("lines", ln.enrich_lines(self.lines))
 
     @cached_property
     def as_of(self) -> dt.date:
