@@ -137,7 +137,7 @@ def denial_rate_shift(
     )
 
 
-def _weighted_median(rows: DataFrame, key: list[str], value: str, n: str, name: str) -> DataFrame:
+def weighted_median(rows: DataFrame, key: list[str], value: str, n: str, name: str) -> DataFrame:
     """Lower median of ``value``, each counted ``n`` times, with the sum of ``n`` as ``_all``."""
     counts = rows.where(F.col(n) > 0).groupBy(*key, value).agg(F.sum(n).alias("_n"))
     by_value = counts.withColumns(
@@ -151,12 +151,14 @@ def _weighted_median(rows: DataFrame, key: list[str], value: str, n: str, name:
     )
 
 
-def proxy_backtest(priced: DataFrame, cfg: ClaimsConfig = ClaimsConfig()) -> DataFrame:
-    """How well the denied-line proxy predicts real allowed amounts, on lines that had no part in setting it.
+def judged_prices(priced: DataFrame, cfg: ClaimsConfig = ClaimsConfig()) -> DataFrame:
+    """What the denied-line proxy expects of priced lines that had no part in setting it.
 
-    Claims fall into folds by the last character of their id, which copies and
-    resubmissions share. Each fold is priced by the lines of all others. Everything
-    follows from one table with the number of lines per code, amount and fold.
+    One row per code, real amount and fold, with its number of lines ``n``, ``expected``,
+    ``expected_source`` and the absolute ``error``. Claims fall into folds by the last
+    character of their id, which copies and resubmissions share. Each fold is priced by
+    the lines of all others. Everything follows from the number of lines per code,
+    amount and fold.
     """
     counts = priced.groupBy("hcpcs_cd", "payer_allowed_line", F.coalesce(F.right("clm_id", F.lit(1)), F.lit("")).alias("fold")).agg(
         F.count(F.lit(1)).alias("n")
@@ -169,7 +171,7 @@ def proxy_backtest(priced: DataFrame, cfg: ClaimsConfig = ClaimsConfig()) -> Dat
         "hcpcs_cd", "payer_allowed_line", F.explode("folds").alias("fold"), "n", "by_fold"
     )
     others = others.withColumn("n", F.col("n") - F.coalesce(F.element_at("by_fold", F.col("fold")), F.lit(0)))
-    codes = _weighted_median(others, ["fold", "hcpcs_cd"], "payer_allowed_line", "n", "code_median")
+    codes = weighted_median(others, ["fold", "hcpcs_cd"], "payer_allowed_line", "n", "code_median")
     prefix = F.substring("hcpcs_cd", 1, cfg.prefix_length).alias("prefix")
     supported = codes.where(F.col("_all") >= cfg.min_code_support)
     prefixes = supported.groupBy("fold", prefix).agg(lower_median("code_median").alias("prefix_median"))
@@ -186,14 +188,19 @@ def proxy_backtest(priced: DataFrame, cfg: ClaimsConfig = ClaimsConfig()) -> Dat
         .otherwise("NONE")
     )
     judged = judged.withColumns({"expected": expected, "expected_source": source})
-    judged = judged.withColumn("error", F.abs(F.col("expected") - F.col("payer_allowed_line")))
+    return judged.withColumn("error", F.abs(F.col("expected") - F.col("payer_allowed_line")))
+
+
+def proxy_backtest(priced: DataFrame, cfg: ClaimsConfig = ClaimsConfig()) -> DataFrame:
+    """How well the denied-line proxy predicts real allowed amounts, per code and source of the expected amount."""
+    judged = judged_prices(priced, cfg)
     key = ["hcpcs_cd", "expected_source"]
     sums = judged.groupBy(*key).agg(
         F.sum("n").alias("n_lines"),
         F.sum(F.col("payer_allowed_line") * F.col("n")).cast("double").alias("actual_amt"),
         F.sum(F.col("expected") * F.col("n")).cast("double").alias("expected_amt"),
     )
-    errors = _weighted_median(judged, key, "error", "n", "median_abs_error").drop("_all")
+    errors = weighted_median(judged, key, "error", "n", "median_abs_error").drop("_all")
     return sums.join(errors, key).select(
         *key,
         "n_lines",

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -222,6 +224,7 @@ TREND_MEASURES = [
     "payer_yield_gap_amt",
     "denied_potential_allowed_proxy_amt",
 ]
+TREND_RATIOS = ["denial_rate", "allowed_per_claim", "yield_gap_pct_allowed", "proxy_per_1k_claims", "proxy_pct_allowed"]
 
 
 def trend_series_check(weekly: DataFrame, complete: DataFrame, cfg: ClaimsConfig = ClaimsConfig()) -> DataFrame:
@@ -230,13 +233,12 @@ def trend_series_check(weekly: DataFrame, complete: DataFrame, cfg: ClaimsConfig
     differs = F.lit(False)
     for m in TREND_MEASURES:
         differs = differs | ~F.col(f"c.{m}").eqNullSafe(F.col(f"w.{m}"))
+    missing = reduce(or_, [F.col(f"w.{r}").isNull() for r in TREND_RATIOS])
     ratio = F.lit(Decimal(str(cfg.completeness_ratio)))
     agg = j.agg(
         F.count_if(F.coalesce(F.col("c.in_last_52_complete_weeks"), F.lit(False))).alias("_flagged"),
         F.count_if(differs).alias("measures_equal"),
-        F.count_if(F.coalesce(F.col("c.in_last_52_complete_weeks"), F.lit(False)) & F.col("c.denial_rate").isNull()).alias(
-            "ratios_present"
-        ),
+        F.count_if(F.coalesce(F.col("c.in_last_52_complete_weeks"), F.lit(False)) & missing).alias("ratios_present"),
         F.count_if(
             F.coalesce(F.col("c.is_complete_week"), F.lit(False))
             & F.coalesce(F.col("c.n_claims") < F.col("c.trailing_median_n_claims").cast("decimal(20,1)") * ratio, F.lit(False))

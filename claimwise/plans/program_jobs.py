@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import claims as cl
 from ..operators import denials as dn
+from ..operators import experiment as ex
 from ..operators import members as mb
 from ..operators import programs as pg
 from .context import claims_run
@@ -19,7 +20,7 @@ def queue_roi_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triage_vs_fifo_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = claims_run(spark, data_dir)
-    return pg.triage_vs_fifo(run.workqueue, run.outcomes_or_empty, run.as_of, cfg=run.cfg)
+    return ex.triage_vs_fifo(run.workqueue, run.outcomes_or_empty, run.as_of, cfg=run.cfg)
 
 
 def queue_success_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def queue_success_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integrity_monitors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = claims_run(spark, data_dir)
-    return pg.integrity_monitors(run.enriched, run.baseline, run.cfg)
+    return pg.integrity_monitors(run.enriched, run.cfg)
 
 
 def denial_recurrence_job(spark: SparkSession, data_dir: str) -> DataFrame:

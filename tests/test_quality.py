@@ -63,6 +63,27 @@ def test_overview_check_catches_wrong_arrow(spark, sf):
         }
 
 
+def test_trend_check_catches_each_fault(spark, sf):
+    from claimwise.plans.context import claims_run
+
+    run = claims_run(spark, sf)
+    weekly, complete = run.weekly, run.complete
+    inside = complete.where("in_last_52_complete_weeks").agg(F.max("week_start")).first()[0]
+    there = F.col("week_start") == F.lit(inside)
+
+    def found(weekly, complete):
+        return {r["check"]: r["violations"] for r in qc.trend_series_check(weekly, complete).collect() if r["violations"]}
+
+    assert found(weekly, complete) == {}
+    for ratio in ("denial_rate", "allowed_per_claim", "proxy_pct_allowed"):
+        assert found(weekly.withColumn(ratio, F.when(~there, F.col(ratio))), complete) == {"ratios_present": 1}
+    more = F.when(there, F.col("payer_allowed_amt") + 1).otherwise(F.col("payer_allowed_amt"))
+    assert found(weekly.withColumn("payer_allowed_amt", more), complete) == {"measures_equal": 1}
+    high = F.when(there, F.lit(1e6)).otherwise(F.col("trailing_median_n_claims"))
+    assert found(weekly, complete.withColumn("trailing_median_n_claims", high)) == {"threshold": 1}
+    assert found(weekly, complete.withColumn("in_last_52_complete_weeks", there)) == {"flagged_weeks": 1}
+
+
 def test_identity_check_catches_broken_gap(spark, sf):
     from claimwise.plans.context import claims_run
 
