@@ -2,10 +2,10 @@
 
 Every string of the given length belongs to an anchor, a position that its own
 bytes determine, so equal strings meet under equal anchors. Only anchors that
-occur more than once matter. Equal surroundings of an anchor are counted and
-kept once. Different ones are brought together by anchor, and a suffix array
-of each shard shows which of their strings are equal. No pairs are formed, and
-no text is shuffled as a whole.
+occur more than once matter. Equal surroundings of an anchor count as one piece.
+Pieces are brought together by anchor, two copies of those that occur more often,
+and a suffix array of each shard shows which of their strings are equal. What
+holds for a piece holds wherever it occurs. No pairs are formed.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from .suffixes import joined, repeated
 
 #: Pieces in one suffix array, about; small arrays stay in the processor's cache.
 SHARD = 2_000
-#: Most pieces of one anchor that a suffix array takes; the strings of an anchor with more are counted by hash.
+#: Most different pieces of one anchor that a suffix array takes; the strings of an anchor with more are counted by hash.
 TOGETHER = 8_000
 
 
@@ -38,7 +38,7 @@ def _gather(parts: Iterator[dict]) -> Iterator[pd.DataFrame]:
     held, rows = [], 0
     for part in parts:
         held.append(part)
-        rows += len(part["key"])
+        rows += len(next(iter(part.values())))
         if rows >= TOGETHER:
             yield pd.DataFrame({name: np.concatenate([p[name] for p in held]) for name in part})
             held, rows = [], 0
@@ -47,44 +47,43 @@ def _gather(parts: Iterator[dict]) -> Iterator[pd.DataFrame]:
 
 
 def _find_anchors(batches: Iterator[pd.DataFrame], length: int) -> Iterator[dict]:
-    """``(key, anchor, piece, first, last)`` of every anchor; ``piece`` is the hash of all its strings as one."""
+    """``(key, row, anchor, piece, first, last)`` of every anchor; ``piece`` is the hash of all its strings as one."""
     for batch in batches:
-        for key, text in zip(batch["key"], batch["text"]):
+        for key, row, text in zip(batch["key"], batch["row"], batch["text"]):
             data = Hashed(_bytes(text))
             at, first, last = anchors(data, length)
             if len(at):
                 anchor, piece = data.of(at, at + length // 2), data.of(first, last + length)
                 columns = {"anchor": anchor.view(np.int64), "piece": piece.view(np.int64), "first": first, "last": last}
-                yield {"key": np.full(len(at), key), **columns}
+                yield {"key": np.full(len(at), key), "row": np.full(len(at), row), **columns}
 
 
-def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, bytes, list]]:
-    """Each text with its listed pieces; a copy in the same task is left out."""
+def _cut(batches: Iterator[pd.DataFrame], *names: str) -> Iterator[tuple[bytes, list, dict]]:
+    """Each text with its listed pieces and these fields of them; a copy in the same task is left out."""
     seen = set()
     for batch in batches:
-        for key, text, pieces in zip(batch["key"], batch["text"], batch["pieces"]):
-            if key not in seen:
-                seen.add(key)
-                yield key, _bytes(text), pieces
+        for row, text, pieces in zip(batch["row"], batch["text"], batch["pieces"]):
+            if row not in seen:
+                seen.add(row)
+                yield _bytes(text), pieces, {name: np.array([p[name] for p in pieces]) for name in names}
 
 
-def _cut_edges(batches: Iterator[pd.DataFrame], length: int) -> Iterator[dict]:
+def _cut_pieces(batches: Iterator[pd.DataFrame], length: int) -> Iterator[dict]:
     """The bytes of each listed piece of a text."""
-    for key, data, pieces in _cut(batches):
-        columns = {name: np.array([p[name] for p in pieces]) for name in ("anchor", "first", "alone")}
+    for data, pieces, columns in _cut(batches, "anchor", "piece", "twice"):
         cut = np.empty(len(pieces), object)
         cut[:] = [data[p["first"] : p["last"] + length] for p in pieces]
-        yield {"key": np.full(len(pieces), key), **columns, "data": cut}
+        yield {**columns, "data": cut}
 
 
 def _cut_strings(batches: Iterator[pd.DataFrame], length: int) -> Iterator[dict]:
     """The hash of each string in the listed pieces of a text."""
-    for key, data, pieces in _cut(batches):
-        hashed = Hashed(data)
-        at = np.concatenate([np.arange(p["first"], p["last"] + 1) for p in pieces])
-        alone = np.repeat([p["alone"] for p in pieces], [p["last"] - p["first"] + 1 for p in pieces])
-        value = hashed.of(at, at + length).view(np.int64)
-        yield {"value": value, "key": np.full(len(at), key), "start": at, "alone": alone}
+    for data, pieces, columns in _cut(batches, "anchor", "piece", "twice"):
+        sizes = [p["last"] - p["first"] + 1 for p in pieces]
+        start = np.concatenate([np.arange(n) for n in sizes])
+        at = start + np.repeat([p["first"] for p in pieces], sizes)
+        value = Hashed(data).of(at, at + length).view(np.int64)
+        yield {"value": value, "start": start, **{name: np.repeat(x, sizes) for name, x in columns.items()}}
 
 
 def _runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,20 +92,20 @@ def _runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places[np.concatenate(([0], new + 1))], places[np.append(new, len(places) - 1)]
 
 
-def _compare(edges: pd.DataFrame, length: int) -> pd.DataFrame:
-    """``(key, start, end)`` of the strings in pieces that stand alone which other pieces have too."""
-    offsets = np.append(0, np.cumsum(edges["data"].map(len) + 1))  # a mark follows each piece
-    found = repeated(joined(edges["data"]), length)
-    found = found[edges["alone"].to_numpy(bool)[np.searchsorted(offsets, found, side="right") - 1]]
+def _compare(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
+    """``(anchor, piece, start, end)``: where a piece has strings that are repeated in it, in others or in its copy."""
+    offsets = np.append(0, np.cumsum(pieces["data"].map(len) + 1))  # a mark follows each piece
+    found = repeated(joined([*pieces["data"], *pieces["data"][pieces["twice"]]]), length)
+    found = found[found < offsets[-1]]  # the copies come last
     if not len(found):
-        return pd.DataFrame({"key": [], "start": [], "end": []}, dtype="int64")
+        return pd.DataFrame({name: [] for name in ("anchor", "piece", "start", "end")}, dtype="int64")
     first, last = _runs(found)
     owner = np.searchsorted(offsets, first, side="right") - 1
-    start = first - offsets[owner] + edges["first"].to_numpy()[owner]
-    return pd.DataFrame({"key": edges["key"].to_numpy()[owner], "start": start, "end": start + last - first + length})
+    names = {name: pieces[name].to_numpy()[owner] for name in ("anchor", "piece")}
+    return pd.DataFrame({**names, "start": first - offsets[owner], "end": last - offsets[owner] + length})
 
 
-def _compare_edges(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+def _compare_pieces(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     """Compare pieces that come sorted by anchor, many anchors at a time."""
     held = pd.DataFrame()
     for batch in batches:
@@ -136,41 +135,55 @@ def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _with_lists(texts: DataFrame, lists: DataFrame, on: str, how: str) -> DataFrame:
+    """Join texts with a list for each; the lists are broadcast only if they have few elements in all."""
+    elements = lists.agg(F.coalesce(F.sum(F.size(lists.columns[-1])), F.lit(0))).first()[0]
+    return join_dimension(texts, lists, on, how, small_rows=elements)
+
+
 def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
-    """``(key, ranges)``: byte ranges of ``texts (key, text)`` covered by strings that also start elsewhere."""
+    """``(key, ranges)``: byte ranges of ``texts (key, row, text)`` covered by strings that also start elsewhere.
+
+    Equal texts have the same ``key``; ``row`` tells them apart.
+    """
     find = lambda batches: _gather(_find_anchors(batches, length))
-    found = texts.mapInPandas(find, "key bigint, anchor bigint, piece bigint, first int, last int")
+    found = texts.mapInPandas(find, "key bigint, row bigint, anchor bigint, piece bigint, first int, last int")
     found = stored(found, "anchors")
-    often = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "repeated-anchors")
+    often = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
     found = stored(join_dimension(found, often, "anchor", "inner"), "shared-anchors")
 
-    place = F.struct("key", "first", "last")
-    pieces = found.groupBy("anchor", "piece").agg(F.count("*").alias("k"), F.min(place).alias("at"), F.first("n").alias("n"))
-    pieces = stored(pieces, "pieces")
-    whole = found.join(pieces.where("k > 1").select("anchor", "piece"), ["anchor", "piece"])
-    whole = whole.select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-
-    # an anchor's pieces are compared if one of them stands alone and there is another
-    mixed = pieces.groupBy("anchor").agg(F.count("*").alias("m"), F.min("k").alias("least")).where("m > 1 and least = 1")
-    edge = F.struct("anchor", "at.first", "at.last", (F.col("k") == 1).alias("alone"))
-    edges = pieces.join(mixed, "anchor").groupBy("at.key", (F.col("m") > TOGETHER).alias("crowded"))
-    edges = stored(edges.agg(F.collect_list(edge).alias("pieces")), "edges")
-    cut = join_dimension(texts, edges.where("not crowded"), "key", "inner").mapInPandas(
-        lambda batches: _gather(_cut_edges(batches, length)),
-        "key bigint, anchor bigint, first int, alone boolean, data binary",
+    place = F.struct("row", "first", "last")
+    pieces = found.groupBy("anchor", "piece").agg((F.count("*") > 1).alias("twice"), F.min(place).alias("at"))
+    pieces = stored(pieces.select("anchor", "piece", "twice", "at.*"), "pieces")
+    crowds = pieces.groupBy("anchor").agg(F.count("*").alias("m")).where(F.col("m") > TOGETHER)
+    pieces = join_dimension(pieces, stored(crowds, "crowds"), "anchor")
+    listed = pieces.groupBy("row", F.col("m").isNotNull().alias("crowded"))
+    listed = listed.agg(F.collect_list(F.struct("anchor", "piece", "first", "last", "twice")).alias("pieces"))
+    listed = stored(listed, "listed-pieces")
+    texts = texts.select("row", "text")
+    cut = _with_lists(texts, listed.where("not crowded").drop("crowded"), "row", "inner").mapInPandas(
+        lambda batches: _gather(_cut_pieces(batches, length)),
+        "anchor bigint, piece bigint, twice boolean, data binary",
     )
     dealt = cut.repartition("anchor").sortWithinPartitions("anchor")
-    partly = dealt.mapInPandas(lambda batches: _compare_edges(batches, length), "key bigint, start int, end int")
+    part = "anchor bigint, piece bigint, start int, end int"
+    parts = dealt.mapInPandas(lambda batches: _compare_pieces(batches, length), part)
 
-    strings = join_dimension(texts, edges.where("crowded"), "key", "inner").mapInPandas(
+    # No task could hold all pieces of a crowded anchor, so their strings are counted
+    strings = _with_lists(texts, listed.where("crowded").drop("crowded"), "row", "inner").mapInPandas(
         lambda batches: _gather(_cut_strings(batches, length)),
-        "value bigint, key bigint, start int, alone boolean",
+        "value bigint, start int, anchor bigint, piece bigint, twice boolean",
     )
     strings = stored(strings, "crowded-strings")
-    once = strings.groupBy("value").agg(F.count("*").alias("n"), F.first("key").alias("key"), F.first("start").alias("start"))
-    often = strings.where("alone").join(once.where("n = 1"), ["key", "start"], "left_anti")
-    partly = partly.union(often.select("key", "start", F.col("start") + length))
-    ranges = whole.union(partly).distinct().groupBy("key")
+    string = ["anchor", "piece", "start"]
+    once = strings.groupBy("value").agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in string]).where("n = 1")
+    again = strings.where("not twice").join(once, string, "left_anti").select(*string, F.col("start") + length)
+    whole = pieces.where("m is not null and twice").select("anchor", "piece", F.lit(0), F.col("last") - F.col("first") + length)
+
+    parts = stored(parts.union(again).union(whole), "repeated-parts")
+    ranges = found.join(parts, ["anchor", "piece"])
+    ranges = ranges.select("key", (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end")).alias("end"))
+    ranges = ranges.distinct().groupBy("key")
     return stored(ranges.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")), "ranges")
 
 
@@ -181,9 +194,9 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     another place, in the same document or any other row. All strings are
     judged on the input. ``kept`` are the remaining bytes; null texts are empty.
     """
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
-    ranges = repeated_ranges(texts.where(F.octet_length("text") >= length).select("key", "text"), length)
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("key"), F.xxhash64("doc_id", "text").alias("row"))
+    ranges = repeated_ranges(texts.where(F.octet_length("text") >= length).select("key", "row", "text"), length)
     # ids travel as text: pandas would turn integers beside nulls into floating point
-    wanted = join_dimension(texts, ranges, "key").select(F.col("doc_id").cast("string"), "text", "ranges")
+    wanted = _with_lists(texts, ranges, "key", "left").select(F.col("doc_id").cast("string"), "text", "ranges")
     left = wanted.mapInPandas(_remove, "doc_id string, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     return left.withColumn("doc_id", F.col("doc_id").cast("bigint"))
