@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import join_dimension
@@ -120,18 +120,17 @@ def _compare_pieces(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd
 
 
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Cut the listed byte ranges, which may overlap, out of each text."""
+    """Cut the listed byte ranges out of each text."""
     for batch in batches:
         out = []
         for doc_id, text, ranges in zip(batch["doc_id"], batch["text"], batch["ranges"]):
-            data, kept, end, spans = _bytes(text), [], 0, 0
-            for r in ranges if ranges is not None else ():
-                if r["start"] > end or not spans:
-                    kept.append(data[end : r["start"]])
-                    spans += 1
-                end = max(end, r["end"])
+            data, kept, end = _bytes(text), [], 0
+            ranges = ranges if ranges is not None else ()
+            for r in ranges:
+                kept.append(data[end : r["start"]])
+                end = r["end"]
             kept = b"".join([*kept, data[end:]])
-            out.append((doc_id, len(data), len(data) - len(kept), spans, kept))
+            out.append((doc_id, len(data), len(data) - len(kept), len(ranges), kept))
         yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
@@ -183,7 +182,12 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     parts = stored(parts.union(again).union(whole), "repeated-parts")
     ranges = found.join(parts, ["anchor", "piece"])
     ranges = ranges.select("key", (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end")).alias("end"))
-    ranges = ranges.distinct().groupBy("key")
+    # Ranges that overlap or touch become one, so that a text's list is as long as what is kept between them
+    before = Window.partitionBy("key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.distinct().withColumn("new", F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True)))
+    upto = Window.partitionBy("key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = ranges.withColumn("span", F.count_if("new").over(upto)).groupBy("key", "span")
+    ranges = ranges.agg(F.min("start").alias("start"), F.max("end").alias("end")).groupBy("key")
     return stored(ranges.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")), "ranges")
 
 
