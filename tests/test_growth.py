@@ -36,3 +36,12 @@ def test_lines_come_without_nested_values(spark, feed):
     assert slots.count() == 26
     first = slots.where("line_num = 1").orderBy("clm_id").select("clm_id", "hcpcs_cd", "allowed_amt", "line_prcsg_ind_cd")
     assert [tuple(r) for r in first.collect()] == [("1", "99213", 50.0, "A"), ("2", "99213", 0.0, "C")]
+
+
+def test_marts_do_not_need_the_stored_fact(spark, feed):
+    run, full = ClaimsRun(spark, feed, AS_OF), ClaimsRun(spark, feed, AS_OF)
+    full.fact  # written first, then read by the marts
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(run.workqueue) == rows(full.workqueue) and run.workqueue.count() == 2
+    assert rows(run.weekly) == rows(full.weekly)
+    assert "fact" not in run.__dict__
