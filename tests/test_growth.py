@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from claimwise.operators import claims as cl
 from claimwise.operators import lines as ln
 from claimwise.plans.context import ClaimsRun
 from claimwise.sources.readers import PROCESSING_CODE_SCHEMA, RAW_CLAIM_SCHEMA
@@ -45,3 +46,9 @@ def test_marts_do_not_need_the_stored_fact(spark, feed):
     assert rows(run.workqueue) == rows(full.workqueue) and run.workqueue.count() == 2
     assert rows(run.weekly) == rows(full.weekly)
     assert "fact" not in run.__dict__
+
+
+def test_claims_are_dealt_to_tasks_by_the_number_of_lines(spark, feed):
+    fact = ClaimsRun(spark, feed, AS_OF).fact
+    queue = cl.claim_workqueue(fact, AS_OF, n_lines=100 * cl.LINES_PER_TASK)
+    assert queue.rdd.getNumPartitions() == 100
