@@ -48,7 +48,7 @@ def redelivery_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     once = ClaimsRun(spark, data_dir, run.as_of, run.cfg, run.inputs.fmt)
     repeated = cut_lineage(mo.repeated_prints(run.wide))
     once.enriched = once.table("lines", ln.enriched_claim_lines(mo.one_of_each_record(run.wide, repeated)))
-    lines = [wk.mature_lines(r.fact, run.as_of, run.cfg) for r in (run, once)]
+    lines = [wk.mature_lines(r.fact_rows, run.as_of, run.cfg) for r in (run, once)]
     return mo.redelivery_impact(run.weekly, lines[0], once.weekly, lines[1])
 
 

@@ -8,7 +8,8 @@ import pytest
 
 from claimwise.operators import claims as cl
 from claimwise.operators import lines as ln
-from claimwise.plans.context import ClaimsRun
+from claimwise.plans.context import ClaimsRun, claims_run
+from claimwise.plans.monitor_jobs import redelivery_impact_job
 from claimwise.sources.readers import PROCESSING_CODE_SCHEMA, RAW_CLAIM_SCHEMA
 
 AS_OF = dt.date(2010, 3, 1)
@@ -52,3 +53,8 @@ def test_claims_are_dealt_to_tasks_by_the_number_of_lines(spark, feed):
     fact = ClaimsRun(spark, feed, AS_OF).fact
     queue = cl.claim_workqueue(fact, AS_OF, n_lines=100 * cl.LINES_PER_TASK)
     assert queue.rdd.getNumPartitions() == 100
+
+
+def test_redelivery_impact_stores_no_fact(spark, feed):
+    redelivery_impact_job(spark, feed).collect()
+    assert "fact" not in claims_run(spark, feed).__dict__
