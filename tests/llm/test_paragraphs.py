@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import time
 from itertools import combinations
 
+import numpy as np
+
 from claimwise.llm import paragraphs
 
 
@@ -36,3 +39,13 @@ def test_clusters_equal_all_pairs(spark):
     assert sum(not r.removed for r in got) == len(clusters)
     assert place[(0, 1)].removed is False and place[(len(texts) - 4, 1)].removed
     assert paragraphs.repeated_paragraphs(docs.limit(0)).count() == 0
+
+
+def test_large_groups_are_not_compared_pair_by_pair():
+    """Unlike sets with a few common values, each with one near copy."""
+    rng = np.random.default_rng(5)
+    sets = [np.unique(np.append(rng.integers(10, 2**60, 40), [1, 2, 3])) for _ in range(10_000)]
+    sets += [np.append(s[:-1], 2**61) for s in sets]
+    start = time.process_time()
+    assert paragraphs.link_similar(sets, 0.8) == 2 * list(range(10_000))
+    assert time.process_time() - start < 60
