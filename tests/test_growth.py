@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimwise.operators import claims as cl
 from claimwise.operators import lines as ln
@@ -55,6 +57,18 @@ def test_claims_are_dealt_to_tasks_by_the_number_of_lines(spark, feed):
     assert queue.rdd.getNumPartitions() == 100
 
 
+def test_claims_are_weighed_in_cents(spark, feed):
+    """Wide decimals would be added, sorted and compared once per line."""
+    amount = lambda text: F.lit(text).cast("decimal(18,2)")
+    fact = ClaimsRun(spark, feed, AS_OF).fact.withColumn("payer_allowed_line", amount("1234567890123.45"))
+    queue = cl.claim_workqueue(fact.withColumn("observed_payer_paid_line", amount("0.29")), AS_OF)
+    plan = queue._jdf.queryExecution().optimizedPlan().toString()
+    totals = re.findall(r"sum\((_ar|_px)#\d+(L?)\) windowspecdefinition", plan)
+    assert sorted(totals) == [("_ar", "L"), ("_ar", "L"), ("_px", "L")]
+    amounts = queue.select("payer_allowed_amt", "observed_paid_amt", "payer_yield_gap_amt").distinct().collect()
+    assert [tuple(map(str, r)) for r in amounts] == [("1234567890123.45", "0.29", "1234567890123.16")]
+
+
 def test_redelivery_impact_stores_no_fact(spark, feed):
     redelivery_impact_job(spark, feed).collect()
     assert "fact" not in claims_run(spark, feed).__dict__
