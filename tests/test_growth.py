@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimwise.operators import claims as cl
 from claimwise.operators import lines as ln
+from claimwise.operators import weekly as wk
 from claimwise.plans.context import ClaimsRun, claims_run
 from claimwise.plans.monitor_jobs import redelivery_impact_job
 from claimwise.sources.readers import PROCESSING_CODE_SCHEMA, RAW_CLAIM_SCHEMA
@@ -69,6 +70,14 @@ def test_lines_are_dealt_by_claim_once_and_not_held_before(spark, feed):
     ]
 
 
+def test_weekly_money_is_added_in_cents(spark, feed):
+    fact = ClaimsRun(spark, feed, AS_OF).fact
+    weekly = wk.weekly_exec_kpis(fact.withColumn("recoupment_amt", F.lit("0.29").cast("decimal(18,2)")), AS_OF.replace(year=2011))
+    plan = weekly._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"sum\([apr]#\d+L\)", plan)) == 3
+    assert [str(r.recoupment_amt) for r in weekly.collect()] == ["0.58"]
+
+
 def test_claims_are_weighed_in_cents(spark, feed):
     """Wide decimals would be added, sorted and compared once per line."""
     amount = lambda text: F.lit(text).cast("decimal(18,2)")
