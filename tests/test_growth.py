@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from claimwise.operators import baseline as bl
 from claimwise.operators import claims as cl
 from claimwise.operators import lines as ln
 from claimwise.operators import weekly as wk
@@ -78,6 +79,17 @@ def test_weekly_money_is_added_in_cents(spark, feed):
     assert [str(r.recoupment_amt) for r in weekly.collect()] == ["0.58"]
 
 
+def test_prices_are_counted_and_not_listed(spark):
+    """Codes, dates and prices made up for the test; the lower of two middle prices counts."""
+    day = lambda d: dt.date(2010, 1, d)
+    prices = [("A", 1), ("A", 5), ("A", 3), ("A", 3), ("A", 4), ("A", 9), ("A", None), ("A", 0), ("B", 0), (None, 7)]
+    lines = spark.createDataFrame([(c, p, day(k + 1)) for k, (c, p) in enumerate(prices)], "hcpcs_cd string, p int, svc_dt date")
+    stats = bl.code_stats(lines.withColumn("payer_allowed_line", F.col("p").cast("decimal(18,2)")))
+    assert "ObjectHashAggregate" not in stats._jdf.queryExecution().executedPlan().toString()
+    found = {r.hcpcs_cd: (r.median_payer_allowed, r.n_lines, r.latest_svc_dt) for r in stats.collect()}
+    assert found == {"A": (3, 6, day(8)), "B": (None, 0, day(9)), None: (None, 0, day(10))}
+
+
 def test_claims_are_weighed_in_cents(spark, feed):
     """Wide decimals would be added, sorted and compared once per line."""
     amount = lambda text: F.lit(text).cast("decimal(18,2)")
