@@ -59,12 +59,10 @@ def test_claims_are_dealt_to_tasks_by_the_number_of_lines(spark, feed):
     assert queue.rdd.getNumPartitions() == 100
 
 
-def test_lines_are_dealt_by_claim_once_and_not_held_before(spark, feed):
-    """Lines hardly ever agree in claim and codes: adding them up before the shuffle would hold them all."""
+def test_claims_are_sorted_by_a_number_first(spark, feed):
     queue = cl.claim_workqueue(ClaimsRun(spark, feed, AS_OF).fact, AS_OF, n_lines=2)
-    plan = queue._jdf.queryExecution().executedPlan().toString()
-    shuffles = [m.start() for m in re.finditer("Exchange hashpartitioning", plan)]
-    assert len(shuffles) == 1 and "Aggregate" not in plan[shuffles[0] :]
+    sorts = re.findall(r"Sort \[(\w+)#", queue._jdf.queryExecution().executedPlan().toString())
+    assert sorts and set(sorts) == {"_claim"}
     assert sorted(tuple(r) for r in queue.select("clm_id", "top_hcpcs", "top_denial_prcsg", "top_denial_group").collect()) == [
         ("1", "99213", None, "Allowed"),
         ("2", "99213", "C", "Noncovered"),
