@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from claimwise.operators import baseline as bl
 from claimwise.operators import claims as cl
+from claimwise.operators import fact as fa
 from claimwise.operators import lines as ln
 from claimwise.operators import weekly as wk
 from claimwise.plans.context import ClaimsRun, claims_run
 from claimwise.plans.monitor_jobs import redelivery_impact_job
-from claimwise.sources.readers import PROCESSING_CODE_SCHEMA, RAW_CLAIM_SCHEMA
+from claimwise.sources.readers import PROCESSING_CODE_SCHEMA, RAW_CLAIM_SCHEMA, ClaimsInputs, read_claim_shard
 
 AS_OF = dt.date(2010, 3, 1)
 
@@ -44,6 +45,21 @@ def test_lines_come_without_nested_values(spark, feed):
     assert [tuple(r) for r in first.collect()] == [("1", "99213", 50.0, "A"), ("2", "99213", 0.0, "C")]
 
 
+def test_staging_runs_as_compiled_code(spark, feed, capsys):
+    """The JVM only interprets methods of more than 8,000 bytes."""
+    inputs = ClaimsInputs(feed)
+    lines = ln.enriched_claim_lines(read_claim_shard(spark, inputs.path("carrier_claims_a")))
+    unpriced = bl.baseline_from_counts(bl.price_counts(lines).limit(0))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan is not final before it runs
+    try:
+        fa.line_fact(lines, inputs.codes(spark), unpriced, baseline_rows=0).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_marts_do_not_need_the_stored_fact(spark, feed):
     run, full = ClaimsRun(spark, feed, AS_OF), ClaimsRun(spark, feed, AS_OF)
     full.fact  # written first, then read by the marts
